@@ -25,10 +25,8 @@ _LABEL = r"\A([0-9]{4})[qQ]([1-4])\z"
 def quarter_key(c: Column) -> Column:
     """``year * 10 + quarter`` for a valid label (either case, trimmed, year >= 2004), else NULL."""
     s = strip_ws(c)
-    year = F.regexp_extract(s, _LABEL, 1)
-    n = F.regexp_extract(s, _LABEL, 2)
-    ok = s.rlike(_LABEL) & (year.cast("int") >= FIRST_YEAR)
-    return F.when(ok, year.cast("int") * 10 + n.cast("int"))
+    key = F.concat(F.regexp_extract(s, _LABEL, 1), F.regexp_extract(s, _LABEL, 2)).try_cast("int")
+    return F.when(key >= FIRST_YEAR * 10 + 1, key)
 
 
 def label_of(qkey: Column) -> Column:
