@@ -8,7 +8,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pvsignals.operators import signals as S
-from pvsignals.operators.cases import CaseMerge
 from pvsignals.plans.cases import _SIGHTINGS, case_merge
 from pvsignals.plans.names import _KEYS, drug_map
 from pvsignals.plans.tables import read_table
@@ -16,9 +15,9 @@ from pvsignals.plans.tables import read_table
 
 @dataclass
 class SignalRun:
-    """The signal computation over one merge and one drug map, as lazy DataFrames."""
+    """The signal computation over the current cases and one drug map, as lazy DataFrames."""
 
-    merge: CaseMerge
+    current: DataFrame
     drugs: DataFrame
     reactions: DataFrame
     drug_map: DataFrame
@@ -26,7 +25,7 @@ class SignalRun:
 
     @cached_property
     def drug_rows(self) -> DataFrame:
-        return S.case_drug_rows(self.merge.current, self.drugs, self.drug_map)
+        return S.case_drug_rows(self.current, self.drugs, self.drug_map)
 
     @cached_property
     def case_drugs(self) -> DataFrame:
@@ -34,24 +33,24 @@ class SignalRun:
 
     @cached_property
     def case_reactions(self) -> DataFrame:
-        return S.case_reactions(self.merge.current, self.reactions)
+        return S.case_reactions(self.current, self.reactions)
 
     @cached_property
     def contingency(self) -> DataFrame:
-        return S.contingency(self.case_drugs, self.case_reactions, self.merge.current, self.min_count)
+        return S.contingency(self.case_drugs, self.case_reactions, self.current, self.min_count)
 
     @cached_property
     def stats(self) -> DataFrame:
-        return S.signal_stats(self.contingency, self.merge.current)
+        return S.signal_stats(self.contingency, self.current)
 
     def summary(self) -> DataFrame:
-        return S.signal_summary(self.merge.current, self.drug_rows, self.case_drugs, self.case_reactions, self.min_count)
+        return S.signal_summary(self.current, self.drug_rows, self.case_drugs, self.case_reactions, self.min_count)
 
 
 def signal_run(spark: SparkSession, tables_dir: str) -> SignalRun:
     drugs = read_table(spark, tables_dir, "drug_history").select("quarter", "primaryid", "prod_ai", "drugname")
     reactions = read_table(spark, tables_dir, "reac_history").select("quarter", "primaryid", "pt")
-    return SignalRun(case_merge(spark, tables_dir), drugs, reactions, drug_map(spark, tables_dir))
+    return SignalRun(case_merge(spark, tables_dir).current, drugs, reactions, drug_map(spark, tables_dir))
 
 
 def case_drugs(spark: SparkSession, tables_dir: str) -> DataFrame:
