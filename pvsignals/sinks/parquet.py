@@ -37,7 +37,8 @@ def write_new(df: DataFrame, path: str, partition_by: str | None = None) -> Data
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is given, so an empty result reads back as an empty table.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def append_new_keys(existing: DataFrame, fresh: DataFrame, key: str, path: str) -> None:
