@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pvsignals.sources.lines import field_named, has_column
+from pvsignals.sources.lines import field_named
 from pvsignals.sources.layouts import LAYOUTS, TABLES
 
 REQUIRED = "missing_required"
@@ -103,64 +103,72 @@ RULES = {
 }
 
 
-def _blank_ok(column: str) -> Column:
-    """True on rows whose era allows ``column`` to be blank."""
-    eras = [era for era, tables in LAYOUTS.items() if any(column in t.blank_ok for t in tables.values())]
-    return F.col("era").isin(*eras) if eras else F.lit(False)
-
-
-def _value(column: str) -> str:
-    return f"_v_{column}"
-
-
-def _present(column: str) -> str:
-    return f"_h_{column}"
-
-
-def rule_columns(tables=TABLES) -> list[str]:
-    """Distinct columns that some rule of ``tables`` reads, in first-use order."""
-    seen: dict[str, None] = {}
-    for t in tables:
-        for rule in RULES[t]:
-            seen.setdefault(rule.column, None)
-    return list(seen)
-
+RULE_TYPE = "array<struct<kind:string,column:string,code:string,vocab:array<string>>>"
+
+
+def rule_rows() -> list[tuple]:
+    """``(era, table_name, rules)`` for every era and table: the table's rules in order,
+    without ``required`` on the columns that era allows to be blank."""
+    rows = []
+    for era, tables in LAYOUTS.items():
+        for t in TABLES:
+            blank_ok = tables[t].blank_ok
+            rules = [
+                (r.kind, r.column, r.code, list(VOCABULARIES.get(r.column, ())) if r.kind == VOCAB else None)
+                for r in RULES[t]
+                if not (r.kind == REQUIRED and r.column in blank_ok)
+            ]
+            rows.append((era, t, rules))
+    return rows
+
+
+def rules_frame(spark) -> DataFrame:
+    """The rule table: small, fixed, one row per era and table."""
+    return spark.createDataFrame(rule_rows(), f"era string, table_name string, rules {RULE_TYPE}")
+
+
+def member_rules(rules: Column, header_columns: Column) -> Column:
+    """A member's rules with the 0-based position of their column in its header; rules on
+    columns the header lacks are dropped."""
+    located = F.transform(
+        rules,
+        lambda r: F.struct(
+            r["kind"].alias("kind"),
+            (F.array_position(header_columns, r["column"]) - 1).cast("int").alias("pos"),
+            r["code"].alias("code"),
+            r["vocab"].alias("vocab"),
+        ),
+    )
+    return F.filter(located, lambda r: r["pos"] >= 0)
 
-def reasons(table: str) -> Column:
-    """Every failed rule code of a parsed line of ``table``, in rule order (empty if none).
 
-    Reads the ``_v_*`` and ``_h_*`` columns that :func:`validate` adds: the named field and
-    whether the member's header has that column at all.
-    """
-    checks = []
-    for rule in RULES[table]:
-        value = F.col(_value(rule.column))
-        applies = F.col(_present(rule.column))
-        if rule.kind == REQUIRED:
-            applies = applies & ~_blank_ok(rule.column)
-        checks.append(F.when(applies & rule.fails(value), F.lit(rule.code)))
-    return F.array_compact(F.array(*checks)).cast("array<string>")
+def _failed(r: Column, parts: Column) -> Column:
+    v = F.nullif(F.get(parts, r["pos"]), F.lit(""))
+    return (
+        F.when(r["kind"] == REQUIRED, v.isNull())
+        .when(v.isNull(), F.lit(False))
+        .when(r["kind"] == DIGITS, ~v.rlike(DIGITS_RE))
+        .when(r["kind"] == NUMERIC, ~v.rlike(NUMERIC_RE))
+        .when(r["kind"] == DATE, ~v.rlike(DATE_RE))
+        .when(r["kind"] == VOCAB, ~F.array_contains(r["vocab"], v))
+        .otherwise(F.lit(False))
+    )
 
 
-def validate(parsed: DataFrame, tables=TABLES) -> DataFrame:
-    """Parsed lines with ``primaryid`` as read and ``reasons``.
+def validate(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with ``primaryid`` as read and ``reasons``: the code of every failed
+    rule, in rule order, empty if none.
 
-    Each rule column is extracted from the line once, then every rule of the line's table
-    reads it, so the whole check is one narrow projection.
+    Rules travel with each line's member (``member_rules``), so one small expression checks
+    lines of every table and era; its size does not grow with the number of rules.
     """
-    cols = rule_columns(tables)
-    named = parsed.withColumns(
+    codes = F.transform(F.col("member_rules"), lambda r: F.when(_failed(r, F.col("parts")), r["code"]))
+    return parsed.withColumns(
         {
-            **{_value(c): field_named(F.col("parts"), F.col("header_columns"), c) for c in cols},
-            **{_present(c): has_column(F.col("header_columns"), c) for c in cols},
+            "primaryid": field_named(F.col("parts"), F.col("header_columns"), "primaryid"),
+            "reasons": F.filter(codes, lambda c: c.isNotNull()),
         }
     )
-    by_table = None
-    for t in tables:
-        cond = F.col("table_name") == t
-        by_table = F.when(cond, reasons(t)) if by_table is None else by_table.when(cond, reasons(t))
-    helpers = [_value(c) for c in cols] + [_present(c) for c in cols]
-    return named.withColumns({"primaryid": F.col(_value("primaryid")), "reasons": by_table}).drop(*helpers)
 
 
 def surviving_reports(checked: DataFrame) -> DataFrame:

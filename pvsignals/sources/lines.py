@@ -43,13 +43,19 @@ def member_headers(spark: SparkSession, lines: DataFrame) -> DataFrame:
         drop_trailing_cr(F.col("line")).alias("header"),
     ).where(F.col("table_name").isNotNull())
     heads = heads.withColumn("qkey", quarter_key(F.col("quarter"))).withColumn("era", era_of(F.col("qkey")))
+    from pvsignals.operators.quality import member_rules, rules_frame
+
     layouts = F.broadcast(layout_frame(spark))
     no_aliases = F.create_map().cast("map<string,string>")
-    return heads.join(layouts, ["era", "table_name"], "left").select(
+    named = heads.join(layouts, ["era", "table_name"], "left").select(
         "quarter", "member", "table_name", "qkey", "era",
         field_count(F.col("header")).alias("header_fields"),
         normalized_header(F.col("header"), F.coalesce(F.col("aliases"), no_aliases)).alias("header_columns"),
     )
+    return named.join(F.broadcast(rules_frame(spark)), ["era", "table_name"], "left").select(
+        "quarter", "member", "table_name", "qkey", "era", "header_fields", "header_columns",
+        member_rules(F.col("rules"), F.col("header_columns")).alias("member_rules"),
+    )
 
 
 def judged_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def judged_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
         "quarter", "member", "table_name", "qkey", "era", "line_no", "line", "text",
         status.alias("status"),
         F.when(~blank, n).cast("int").alias("fields"),
-        "header_fields", "header_columns",
+        "header_fields", "header_columns", "member_rules",
     )
 
 
@@ -103,9 +109,9 @@ def field_parts(judged: DataFrame) -> Column:
 def field_named(parts: Column, header_columns: Column, name: str) -> Column:
     """The field a member's header names ``name``, with ``''`` read as NULL; NULL when the
     header has no such column."""
-    pos = F.array_position(header_columns, F.lit(name))
-    value = F.when(pos > 0, F.get(parts, (pos - 1).cast("int")))
-    return F.when(value != "", value)
+    # array_position is 0 when absent, and get() at -1 is NULL.
+    value = F.get(parts, (F.array_position(header_columns, F.lit(name)) - 1).cast("int"))
+    return F.nullif(value, F.lit(""))
 
 
 def has_column(header_columns: Column, name: str) -> Column:
