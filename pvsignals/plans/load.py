@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from pvsignals.operators.cases import CaseMerge
 from pvsignals.operators.staging import ArchiveLoad, replace_quarters
 from pvsignals.plans.signals import SignalRun
 from pvsignals.plans.tables import new_run_dir, read_table
-from pvsignals.sinks.parquet import lineage, one_row_stats, write_new
+from pvsignals.sinks.parquet import append_new_keys, lineage, one_row_stats, write_new
 from pvsignals.sources.layouts import staging_columns
 
 HISTORY = {"demo": "demo_history", "drug": "drug_history", "reac": "reac_history"}
@@ -115,9 +116,10 @@ def signal_job(spark: SparkSession, demo: DataFrame, deleted: DataFrame, drugs:
     current = write_new(merge.current, f"{root}/current_cases")
     merge_stats = write_new(merge.stats(), f"{root}/merge_stats")
 
+    write_new(merge.effective_deletions, f"{root}/effective_deletions")
+
     keys = N.distinct_name_keys(drugs)
-    resolved = N.resolve_names(N.pending_name_keys(keys, drug_map), vocabulary)
-    dmap = write_new(N.extend_drug_map(drug_map, resolved), f"{root}/drug_map")
+    dmap = map_names(spark, keys, drug_map, vocabulary, f"{root}/drug_map")
     coverage = write_new(N.mapping_coverage(drugs, dmap, keys), f"{root}/mapping_coverage")
 
     run = SignalRun(current, drugs.select("quarter", "primaryid", "prod_ai", "drugname"),
@@ -134,6 +136,19 @@ def signal_job(spark: SparkSession, demo: DataFrame, deleted: DataFrame, drugs:
             "signal_summary": summary, "runs": runs}
 
 
+def map_names(spark: SparkSession, keys: DataFrame, cached: DataFrame, vocabulary: DataFrame, map_path: str) -> DataFrame:
+    """Extend the drug map at ``map_path`` (seeded from ``cached`` when it does not exist yet)
+    with answers for keys it lacks; earlier answers, misses included, never change, and a
+    second run appends nothing.  Returns the map read back."""
+    try:
+        current = spark.read.parquet(map_path)
+    except AnalysisException:  # no map written yet: start from the cached answers
+        current = write_new(cached.select("name_key", "rxcui", "status", "matched_via"), map_path)
+    resolved = N.resolve_names(N.pending_name_keys(keys, current), vocabulary)
+    append_new_keys(current, resolved, "name_key", map_path)
+    return spark.read.schema(current.schema).parquet(map_path)
+
+
 def compute_signals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all current cases end to end from the staged history and publish the signal table."""
     out = signal_job(

@@ -250,3 +250,16 @@ def test_approximate_search_recall(spark, sf001):
     assert recall >= 0.9
     again = {(r.request_id, r.rxcui, r.cutoff_quarter) for r in X.approx_search(reqs, cands).collect()}
     assert again == got
+
+
+def test_drug_map_only_grows(spark, tmp_path):
+    from pvsignals.plans.load import map_names
+
+    vocab = spark.createDataFrame([("IBUPROFEN", 5640)], "name string, rxcui long")
+    cached = spark.createDataFrame([("ASPIRIN", None, "no_match", None)], "name_key string, rxcui long, status string, matched_via string")
+    keys = spark.createDataFrame([("ASPIRIN",), ("IBUPROFEN",), ("NEWDRUG",)], "name_key string")
+    path = str(tmp_path / "drug_map")
+    first = {r.name_key: (r.rxcui, r.status) for r in map_names(spark, keys, cached, vocab, path).collect()}
+    assert first == {"ASPIRIN": (None, "no_match"), "IBUPROFEN": (5640, "matched"), "NEWDRUG": (None, "no_match")}
+    again = map_names(spark, keys, cached, vocab, path)
+    assert again.count() == 3
