@@ -54,7 +54,7 @@ def pair_counts(cdrugs: DataFrame, creactions: DataFrame) -> DataFrame:
 
 def contingency(cdrugs: DataFrame, creactions: DataFrame, current: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """2x2 cells per ``(rxcui, pt)`` with ``a >= min_count``; margins are taken before the filter."""
-    n = current.select(F.count(F.lit(1))).scalar()
+    n = case_totals(current)["n"]
     drug_tot = cdrugs.groupBy("rxcui").agg(F.count(F.lit(1)).alias("n_drug"))
     reac_tot = creactions.groupBy("pt").agg(F.count(F.lit(1)).alias("n_reac"))
     kept = pair_counts(cdrugs, creactions).where(F.col("a") >= min_count)
@@ -71,10 +71,21 @@ def contingency(cdrugs: DataFrame, creactions: DataFrame, current: DataFrame, mi
     )
 
 
+def case_totals(current: DataFrame):
+    """Scalar struct over the current cases: ``n`` (their number) and ``cutoff`` (their
+    latest winning quarter, or ``none``).  One aggregate serves every use of either."""
+    totals = current.select(
+        F.struct(
+            F.count(F.lit(1)).alias("n"),
+            F.coalesce(label_of(F.max(quarter_key(F.col("quarter")))), F.lit("none")).alias("cutoff"),
+        )
+    )
+    return totals.scalar()
+
+
 def cutoff_quarter(current: DataFrame):
     """Scalar column: the latest winning quarter of the current cases, or ``none``."""
-    latest = current.select(F.coalesce(label_of(F.max(quarter_key(F.col("quarter")))), F.lit("none")))
-    return latest.scalar()
+    return case_totals(current)["cutoff"]
 
 
 def signal_stats(cells: DataFrame, current: DataFrame) -> DataFrame:
@@ -125,7 +136,7 @@ def signal_summary(
         F.count_if(F.col("a") >= min_count).alias("qualifying_pairs"),
     )
     return observed.select(
-        current.select(F.count(F.lit(1))).scalar().alias("total_cases"),
+        case_totals(current)["n"].alias("total_cases"),
         cdrugs.select(F.count_distinct("caseid")).scalar().alias("cases_with_mapped_drug"),
         creactions.select(F.count_distinct("caseid")).scalar().alias("cases_with_reaction"),
         "observed_pairs",
