@@ -84,6 +84,7 @@ def staged_snapshot(spark: SparkSession, tables_dir: str, load: ArchiveLoad, roo
         loaded = load.staged(t)
         table = loaded if existing is None else replace_quarters(existing, loaded, quarters)
         out[t] = write_new(table, f"{root}/stg_{t}", "quarter")
+    certify_staged_demo(out["demo"])
     deleted = replace_quarters(read_table(spark, tables_dir, "deleted_history").select("quarter", "caseid"),
                                load.deletions, quarters)
     out["deleted"] = write_new(deleted, f"{root}/stg_deleted_cases", "quarter")

@@ -11,6 +11,7 @@ from pvsignals.operators import search as X
 from pvsignals.operators import signals as S
 from pvsignals.plans.signals import signal_run
 from pvsignals.plans.tables import new_run_dir, read_table
+from pvsignals.sinks.parquet import write_new
 
 
 def _stored(spark, tables_dir):
@@ -31,10 +32,11 @@ def drug_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sync_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fresh profiles upserted into the stored ones, written to a new folder and read back."""
-    synced = P.sync_profiles(_stored(spark, tables_dir), fresh_profiles(spark, tables_dir))
+    stored, fresh = _stored(spark, tables_dir), fresh_profiles(spark, tables_dir)
     path = new_run_dir(spark, "profiles")
-    synced.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    out = write_new(P.sync_profiles(stored, fresh), f"{path}/drug_profiles")
+    write_new(P.sync_counts(stored, fresh), f"{path}/sync_report")
+    return out
 
 
 def embed_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,8 +49,10 @@ def refresh_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder and read back."""
     out = P.refresh_embeddings(_stored(spark, tables_dir), STUB_MODEL)
     path = new_run_dir(spark, "embeddings")
-    out.select(*P.STORED_COLUMNS, "refreshed").write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select("cutoff_quarter", "rxcui", "embedding", "embedded_sha", "model", "refreshed")
+    written = write_new(out.select(*P.STORED_COLUMNS, "refreshed"), f"{path}/drug_profiles")
+    report = written.agg(F.count_if("refreshed").alias("embedded"), F.count_if(~F.col("refreshed")).alias("up_to_date"))
+    write_new(report, f"{path}/embed_report")
+    return written.select("cutoff_quarter", "rxcui", "embedding", "embedded_sha", "model", "refreshed")
 
 
 def _search_inputs(spark, tables_dir, model=STUB_MODEL):
