@@ -52,12 +52,15 @@ def pair_counts(cdrugs: DataFrame, creactions: DataFrame) -> DataFrame:
     return cdrugs.join(creactions, "caseid").groupBy("rxcui", "pt").agg(F.count(F.lit(1)).alias("a"))
 
 
-def contingency(cdrugs: DataFrame, creactions: DataFrame, current: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+def contingency(
+    cdrugs: DataFrame, creactions: DataFrame, current: DataFrame, min_count: int = MIN_COUNT, pairs: DataFrame | None = None
+) -> DataFrame:
     """2x2 cells per ``(rxcui, pt)`` with ``a >= min_count``; margins are taken before the filter."""
     n = case_totals(current)["n"]
     drug_tot = cdrugs.groupBy("rxcui").agg(F.count(F.lit(1)).alias("n_drug"))
     reac_tot = creactions.groupBy("pt").agg(F.count(F.lit(1)).alias("n_reac"))
-    kept = pair_counts(cdrugs, creactions).where(F.col("a") >= min_count)
+    pairs = pair_counts(cdrugs, creactions) if pairs is None else pairs
+    kept = pairs.where(F.col("a") >= min_count)
     cells = kept.join(drug_tot, "rxcui").join(reac_tot, "pt")
     b = F.col("n_drug") - F.col("a")
     c = F.col("n_reac") - F.col("a")
@@ -124,13 +127,18 @@ def display_names(stats: DataFrame, drug_map: DataFrame) -> DataFrame:
 
 def signal_summary(
     current: DataFrame,
-    rows_with_ids: DataFrame,
+    unmapped: DataFrame,
     cdrugs: DataFrame,
     creactions: DataFrame,
     min_count: int = MIN_COUNT,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
-    """One row accounting for the run: cases, pairs, threshold and excluded drug rows."""
-    pairs = pair_counts(cdrugs, creactions)
+    """One row accounting for the run: cases, pairs, threshold and excluded drug rows.
+
+    ``unmapped`` is a one-row frame whose ``unmapped`` column counts the drug rows of
+    current cases that map to no drug id.
+    """
+    pairs = pair_counts(cdrugs, creactions) if pairs is None else pairs
     observed = pairs.agg(
         F.count(F.lit(1)).alias("observed_pairs"),
         F.count_if(F.col("a") >= min_count).alias("qualifying_pairs"),
@@ -142,7 +150,7 @@ def signal_summary(
         "observed_pairs",
         "qualifying_pairs",
         (F.col("observed_pairs") - F.col("qualifying_pairs")).alias("below_threshold_pairs"),
-        rows_with_ids.select(F.count_if(F.col("rxcui").isNull())).scalar().alias("unmapped_drug_rows_excluded"),
+        unmapped.select("unmapped").scalar().alias("unmapped_drug_rows_excluded"),
         F.col("qualifying_pairs").alias("signal_rows_written"),
         F.lit(min_count).cast("int").alias("min_count"),
         cutoff_quarter(current).alias("cutoff_quarter"),

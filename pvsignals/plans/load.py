@@ -124,7 +124,7 @@ def signal_job(spark: SparkSession, demo: DataFrame, deleted: DataFrame, drugs:
     coverage = write_new(N.mapping_coverage(drugs, dmap, keys), f"{root}/mapping_coverage")
 
     run = SignalRun(current, drugs.select("quarter", "primaryid", "prod_ai", "drugname"),
-                    reactions.select("quarter", "primaryid", "pt"), dmap)
+                    reactions.select("quarter", "primaryid", "pt"), dmap).materialized(f"{root}/gather", write_current=False)
     stats = write_new(run.stats, f"{root}/signal_stats")
     summary = write_new(run.summary(), f"{root}/signal_summary")
     runs = (

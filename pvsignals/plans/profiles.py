@@ -32,8 +32,9 @@ def drug_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sync_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fresh profiles upserted into the stored ones, written to a new folder and read back."""
-    stored, fresh = _stored(spark, tables_dir), fresh_profiles(spark, tables_dir)
     path = new_run_dir(spark, "profiles")
+    # Fresh profiles feed both the upsert and its counts: render them once.
+    stored, fresh = _stored(spark, tables_dir), write_new(fresh_profiles(spark, tables_dir), f"{path}/fresh")
     out = write_new(P.sync_profiles(stored, fresh), f"{path}/drug_profiles")
     write_new(P.sync_counts(stored, fresh), f"{path}/sync_report")
     return out

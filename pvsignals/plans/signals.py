@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pvsignals.operators import signals as S
 from pvsignals.plans.cases import _SIGHTINGS, case_merge
 from pvsignals.plans.names import _KEYS, drug_map
 from pvsignals.plans.tables import read_table
+from pvsignals.sinks.parquet import write_new
 
 
 @dataclass
@@ -35,16 +37,41 @@ class SignalRun:
     def case_reactions(self) -> DataFrame:
         return S.case_reactions(self.current, self.reactions)
 
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return S.pair_counts(self.case_drugs, self.case_reactions)
+
+    @cached_property
+    def unmapped_rows(self) -> DataFrame:
+        """Drug rows of current cases that map to no drug id, kept as their count."""
+        return self.drug_rows.agg(F.count_if(F.col("rxcui").isNull()).alias("unmapped"))
+
     @cached_property
     def contingency(self) -> DataFrame:
-        return S.contingency(self.case_drugs, self.case_reactions, self.current, self.min_count)
+        return S.contingency(self.case_drugs, self.case_reactions, self.current, self.min_count, self.pairs)
+
+    def materialized(self, root: str, write_current: bool = True) -> "SignalRun":
+        """The same run with its shared intermediates (current cases, case drugs, case
+        reactions, pair counts, unmapped-row count) written once under ``root`` and read
+        back, so that the signal table, the summary and the profiles do not each recompute
+        the pair join."""
+        current = write_new(self.current, f"{root}/current_cases") if write_current else self.current
+        run = SignalRun(current, self.drugs, self.reactions, self.drug_map,
+                        self.min_count)
+        run.__dict__["case_drugs"] = write_new(self.case_drugs, f"{root}/case_drugs")
+        run.__dict__["case_reactions"] = write_new(self.case_reactions, f"{root}/case_reactions")
+        run.__dict__["pairs"] = write_new(run.pairs, f"{root}/pair_counts")
+        run.__dict__["unmapped_rows"] = write_new(self.unmapped_rows, f"{root}/unmapped_rows")
+        return run
 
     @cached_property
     def stats(self) -> DataFrame:
         return S.signal_stats(self.contingency, self.current)
 
     def summary(self) -> DataFrame:
-        return S.signal_summary(self.current, self.drug_rows, self.case_drugs, self.case_reactions, self.min_count)
+        return S.signal_summary(
+            self.current, self.unmapped_rows, self.case_drugs, self.case_reactions, self.min_count, self.pairs
+        )
 
 
 def signal_run(spark: SparkSession, tables_dir: str) -> SignalRun:
