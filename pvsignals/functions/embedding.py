@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
 STUB_MODEL = "stub-shake256-v1"
 DIM = 384
@@ -43,25 +43,30 @@ def stub_vector(model: str, text: str) -> np.ndarray:
     return HashEmbedder(model).embed_one(text)
 
 
-def _stub_batches(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    cache: dict[str, HashEmbedder] = {}
-    for models, texts in batches:
-        out = []
-        for m, t in zip(models, texts):
-            if m is None or t is None:
-                out.append(None)
-                continue
-            emb = cache.setdefault(m, HashEmbedder(m))
-            out.append(emb.embed_one(t).astype(np.float32))
-        yield pd.Series(out, dtype=object)
+def _stub_batches(dtype):
+    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        cache: dict[str, HashEmbedder] = {}
+        for models, texts in batches:
+            out = []
+            for m, t in zip(models, texts):
+                if m is None or t is None:
+                    out.append(None)
+                    continue
+                emb = cache.setdefault(m, HashEmbedder(m))
+                out.append(emb.embed_one(t).astype(dtype))
+            yield pd.Series(out, dtype=object)
+
+    return run
 
 
-_stub_udf = F.pandas_udf(_stub_batches, ArrayType(FloatType()))
+_stub_udf = F.pandas_udf(_stub_batches(np.float32), ArrayType(FloatType()))
+_stub_udf_double = F.pandas_udf(_stub_batches(np.float64), ArrayType(DoubleType()))
 
 
-def stub_embedding(model: Column, text: Column) -> Column:
-    """The offline stub embedding of ``text`` under the model name ``model``."""
-    return _stub_udf(model, text)
+def stub_embedding(model: Column, text: Column, double: bool = False) -> Column:
+    """The offline stub embedding of ``text`` under the model name ``model``: stored vectors
+    are single precision; ``double`` keeps full precision, as query vectors do."""
+    return (_stub_udf_double if double else _stub_udf)(model, text)
 
 
 def model_embedding(embedder_factory, text: Column) -> Column:

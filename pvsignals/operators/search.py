@@ -38,7 +38,7 @@ def _norm(x: Column) -> Column:
 
 def request_vectors(requests: DataFrame, model: str, embed=None) -> DataFrame:
     """Requests for ``model`` with their query vector ``q`` and its norm."""
-    embed = embed or (lambda text: stub_embedding(F.lit(model), text))
+    embed = embed or (lambda text: stub_embedding(F.lit(model), text, double=True))
     reqs = requests.where(F.col("model") == model).withColumn("q", embed(F.col("query_text")))
     return reqs.withColumn("q_norm", _norm(F.col("q")))
 
@@ -49,7 +49,7 @@ def candidate_profiles(profiles: DataFrame, model: str) -> DataFrame:
         (F.col("model") == model) & F.col("embedding").isNotNull()
     )
     return cands.select(
-        "model", "cutoff_quarter", "rxcui", "display_name", "profile_text", "embedding",
+        "model", "cutoff_quarter", "rxcui", "display_name", F.lower("profile_text").alias("text_lc"), "embedding",
         _norm(F.col("embedding")).alias("e_norm"),
     )
 
@@ -84,10 +84,12 @@ def exact_search(requests: DataFrame, candidates: DataFrame, must_contain: bool
         k_max = 1
     out = None
     for part in slices:
-        req = F.broadcast(part.select("model", "request_id", "k", "q", "q_norm", "must_contain"))
+        req = F.broadcast(
+            part.select("model", "request_id", "k", "q", "q_norm", F.lower("must_contain").alias("phrase_lc"))
+        )
         pairs = candidates.join(req, "model")
         if must_contain:
-            pairs = pairs.where(F.lower(F.col("profile_text")).contains(F.lower(F.col("must_contain"))))
+            pairs = pairs.where(F.col("text_lc").contains(F.col("phrase_lc")))
         pairs = pairs.withColumn("distance", F.lit(1.0) - _dot(F.col("q"), F.col("embedding")) / (F.col("q_norm") * F.col("e_norm")))
         top = _top_k(pairs, k_max)
         out = top if out is None else out.unionByName(top)

@@ -263,3 +263,39 @@ def test_drug_map_only_grows(spark, tmp_path):
     assert first == {"ASPIRIN": (None, "no_match"), "IBUPROFEN": (5640, "matched"), "NEWDRUG": (None, "no_match")}
     again = map_names(spark, keys, cached, vocab, path)
     assert again.count() == 3
+
+
+def _brute_force_search(sf_dir, must_contain):
+    import pandas as pd
+
+    reqs = pd.read_parquet(f"{sf_dir}/search_requests.parquet")
+    profs = pd.read_parquet(f"{sf_dir}/stored_profiles.parquet").drop_duplicates(["cutoff_quarter", "rxcui"])
+    out = {}
+    for r in reqs.itertuples():
+        if r.model != "stub-shake256-v1" or (must_contain and r.must_contain is None):
+            continue
+        q = stub_vector(r.model, r.query_text)
+        cands = profs[(profs.model == r.model) & profs.embedding.notna()]
+        if must_contain:
+            cands = cands[cands.profile_text.str.lower().str.contains(r.must_contain.lower(), regex=False)]
+        rows = []
+        for c in cands.itertuples():
+            e = np.asarray(c.embedding, dtype=np.float64)
+            rows.append((1 - float(q @ e) / (np.linalg.norm(q) * np.linalg.norm(e)), c.rxcui, c.cutoff_quarter))
+        rows.sort()
+        for rank, (d, rx, cq) in enumerate(rows[: r.k], start=1):
+            out[(r.request_id, rank)] = (rx, cq, d)
+    return out
+
+
+@pytest.mark.parametrize("must_contain", [False, True])
+def test_search_matches_brute_force(spark, sf001, must_contain):
+    from pvsignals.plans import profiles
+
+    query = profiles.profile_search_filtered if must_contain else profiles.profile_search
+    got = {(r.request_id, r["rank"]): (r.rxcui, r.cutoff_quarter, r.distance) for r in query(spark, sf001).collect()}
+    want = _brute_force_search(sf001, must_contain)
+    assert got.keys() == want.keys()
+    for key, (rx, cq, d) in want.items():
+        assert got[key][:2] == (rx, cq)
+        assert abs(got[key][2] - d) < 1e-9
