@@ -299,3 +299,39 @@ def test_search_matches_brute_force(spark, sf001, must_contain):
     for key, (rx, cq, d) in want.items():
         assert got[key][:2] == (rx, cq)
         assert abs(got[key][2] - d) < 1e-9
+
+
+def test_embed_and_refresh_match_python(spark, sf001):
+    import pandas as pd
+
+    from pvsignals.plans import profiles
+
+    stored = pd.read_parquet(f"{sf001}/stored_profiles.parquet").drop_duplicates(["cutoff_quarter", "rxcui"])
+    by_key = {(r.cutoff_quarter, r.rxcui): r for r in stored.itertuples()}
+    for r in profiles.embed_profiles(spark, sf001).collect():
+        want = stub_vector("stub-shake256-v1", by_key[(r.cutoff_quarter, r.rxcui)].profile_text)
+        assert np.allclose(np.asarray(r.embedding), want, atol=1e-7)
+    refreshed = profiles.refresh_embeddings(spark, sf001).collect()
+    assert len(refreshed) == len(stored)
+    for r in refreshed:
+        s = by_key[(r.cutoff_quarter, r.rxcui)]
+        stale = (s.embedding is None or s.embedded_sha is None or s.embedded_sha != s.profile_sha256
+                 or s.model is None or s.model != "stub-shake256-v1")
+        assert r.refreshed == stale
+        if stale:
+            assert r.embedded_sha == s.profile_sha256 and r.model == "stub-shake256-v1"
+        else:
+            assert r.embedded_sha == s.embedded_sha and np.allclose(np.asarray(r.embedding), np.asarray(s.embedding))
+
+
+def test_layout_findings(spark, sf001):
+    from pvsignals.plans import sources
+
+    rows = sources.verify_archive_layouts(spark, sf001).collect()
+    ok = {r.archive: r.archive_ok for r in rows}
+    assert ok["faers_ascii_2025q4.zip"] is False
+    assert all(v for k, v in ok.items() if k != "faers_ascii_2025q4.zip")
+    bad = [(r.table_name, r.code) for r in rows if r.archive == "faers_ascii_2025q4.zip" and r.severity == "error"]
+    assert bad == [("ther", "header_mismatch")]
+    missing = {r.archive for r in rows if r.code == "deleted_list_missing"}
+    assert missing == {"faers_ascii_2005q1.zip", "faers_ascii_2011q3.zip", "faers_ascii_2013q1.zip", "faers_ascii_2026q1.zip"}
