@@ -335,3 +335,29 @@ def test_layout_findings(spark, sf001):
     assert bad == [("ther", "header_mismatch")]
     missing = {r.archive for r in rows if r.code == "deleted_list_missing"}
     assert missing == {"faers_ascii_2005q1.zip", "faers_ascii_2011q3.zip", "faers_ascii_2013q1.zip", "faers_ascii_2026q1.zip"}
+
+
+def test_harmonize_names_fields_by_era_aliases(spark):
+    legacy_h = ("ISR$CASE$I_F_COD$FOLL_SEQ$IMAGE$EVENT_DT$MFR_DT$FDA_DT$REPT_COD$MFR_NUM$MFR_SNDR$AGE$AGE_COD$GNDR_COD$"
+                "E_SUB$WT$WT_COD$REPT_DT$OCCP_COD$DEATH_DT$TO_MFR$CONFID$REPORTER_COUNTRY\r")
+    legacy = "5001$77$I$$IMG$2010$$20100101$EXP$$$40$YR$F$Y$$$2010$MD$$$N$GB$\r"
+    bom_h = ("ï»¿PRIMARYID$CASEID$CASEVERSION$I_F_CODE$EVENT_DT$MFR_DT$INIT_FDA_DT$FDA_DT$REPT_COD$MFR_NUM$MFR_SNDR$"
+             "AGE$AGE_COD$GNDR_COD$E_SUB$WT$WT_COD$REPT_DT$TO_MFR$OCCP_COD$REPORTER_COUNTRY$OCCR_COUNTRY\r")
+    modern = "6001$88$2$I$$$$$PER$$$$$M$$$$$$$$FR\r"
+    rows = [
+        ("2011q3", "ascii/DEMO11Q3.TXT", 1, legacy_h), ("2011q3", "ascii/DEMO11Q3.TXT", 2, legacy),
+        ("2013q1", "ascii/DEMO13Q1.txt", 1, bom_h), ("2013q1", "ascii/DEMO13Q1.txt", 2, modern),
+    ]
+    lines = spark.createDataFrame(rows, "quarter string, member string, line_no long, line string")
+    judged = L.judged_lines(spark, lines)
+    assert {r.status for r in judged.collect()} == {"parsed"}
+    staged = {r.quarter: r for r in L.harmonize(L.parsed_lines(judged), "demo").collect()}
+    old = staged["2011q3"]
+    assert (old.primaryid, old.caseid, old.caseversion, old.sex, old.image, old.reporter_country) == (
+        "5001", "77", None, "F", "IMG", "GB")
+    assert old.init_fda_dt is None and old.lit_ref is None
+    new = staged["2013q1"]
+    assert (new.primaryid, new.caseid, new.caseversion, new.sex, new.occr_country, new.auth_num) == (
+        "6001", "88", "2", "M", "FR", None)
+    reasons = {r.quarter: r.reasons for r in Q.validate(L.parsed_lines(judged)).collect()}
+    assert reasons == {"2011q3": [], "2013q1": []}
