@@ -19,7 +19,7 @@ from pvsignals.operators.cases import CaseMerge
 from pvsignals.operators.staging import ArchiveLoad, replace_quarters
 from pvsignals.plans.signals import SignalRun
 from pvsignals.plans.tables import new_run_dir, read_table
-from pvsignals.sinks.parquet import append_new_keys, lineage, one_row_stats, write_new
+from pvsignals.sinks.parquet import CODE_VERSION, append_new_keys, config_hash, lineage, one_row_stats, write_new
 from pvsignals.sources.layouts import staging_columns
 
 HISTORY = {"demo": "demo_history", "drug": "drug_history", "reac": "reac_history"}
@@ -54,10 +54,28 @@ def write_load(load: ArchiveLoad, root: str) -> dict[str, str]:
     paths["quarantine"] = f"{root}/quarantine"
     write_new(load.quarantine, paths["quarantine"], "quarter")
     paths["report"] = f"{root}/load_report"
-    write_new(load.report, paths["report"])
+    report = write_new(load.report, paths["report"])
+    # The same counters as one JSON document per quarter and table, for people and tools.
+    paths["report_json"] = f"{root}/load_report_json"
+    report.orderBy("quarter", F.col("table_name").asc_nulls_first()).coalesce(1).write.mode("errorifexists").json(
+        paths["report_json"]
+    )
+    paths["runs"] = f"{root}/runs"
+    write_new(load_lineage(report), paths["runs"])
     return paths
 
 
+def load_lineage(report: DataFrame) -> DataFrame:
+    """One lineage row per loaded or failed quarter, from the report's quarter totals."""
+    return report.where(F.col("table_name").isNull()).select(
+        F.lit("load").alias("kind"), "quarter", F.current_timestamp().alias("started_at"),
+        F.current_timestamp().alias("finished_at"), F.lit(CODE_VERSION).alias("code_version"),
+        F.lit(config_hash({"kind": "load"})).alias("config_hash"),
+        F.to_json(F.struct("status", "rows_loaded", "rows_quarantined", "join_orphans", "blank_lines",
+                           "deleted_ids_listed", "deleted_ids_rejected")).alias("stats"),
+    )
+
+
 def load_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every landed archive into staging, quarantine and a report; returns the report as written."""
     root = new_run_dir(spark, "load")
@@ -175,13 +193,7 @@ def backfill(spark: SparkSession, tables_dir: str, load: ArchiveLoad, root: str)
     staged = staged_snapshot(spark, tables_dir, load, f"{root}/staging")
     report = write_new(load.report, f"{root}/load_report")
     write_new(load.quarantine, f"{root}/quarantine", "quarter")
-    per_quarter = report.where(F.col("table_name").isNull()).select(
-        F.lit("load").alias("kind"), "quarter", F.lit(started).cast("timestamp").alias("started_at"),
-        F.current_timestamp().cast("timestamp").alias("finished_at"), F.lit("pvsignals-1").alias("code_version"),
-        F.lit("").alias("config_hash"),
-        F.to_json(F.struct("status", "rows_loaded", "rows_quarantined", "join_orphans", "blank_lines",
-                           "deleted_ids_listed", "deleted_ids_rejected")).alias("stats"),
-    )
+    per_quarter = load_lineage(report).withColumn("started_at", F.lit(started).cast("timestamp"))
     out = signal_job(
         spark, staged["demo"], staged["deleted"], staged["drug"], staged["reac"],
         read_table(spark, tables_dir, "drug_map_cache"), read_table(spark, tables_dir, "name_vocabulary"),
