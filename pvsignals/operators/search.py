@@ -1,15 +1,16 @@
 """Nearest-profile search by cosine distance, exact and approximate.
 
-Requests are few next to profiles, and their number is checked before they are
-broadcast; larger batches are split into broadcast-sized slices.  Profiles stream past
-the broadcast requests, each pair's distance is computed in the JVM with higher-order
-functions, and a per-request ranking keeps the ``k`` best.  Because the ranking limit is a
-constant, Spark prunes each task's rows to the top ``k`` per request before the shuffle
-(a partial window group limit), so candidate pairs never travel across the cluster.
-
-The approximate search hashes every vector with seeded random hyperplanes into a few
-bands of sign bits; a request only meets profiles that share a band bucket with it (an
-equi-join), and the candidates are then ranked by exact distance.
+Requests are few next to profiles.  Their number is counted first and a batch larger than
+``MAX_REQUESTS_PER_PASS`` is cut into slices; each slice's query vectors are shipped to
+the executors once (a broadcast of checked size).  Profiles are then scanned in Arrow
+batches: every task scores its batch against the slice with one matrix product and keeps,
+per request, only its ``k`` best rows (ties at the boundary included).  No request-profile
+pair is ever a row; only per-task top-k rows reach the final ranking, which is bounded by
+``k`` times the number of tasks per request.
+
+The approximate search hashes vectors with seeded random hyperplanes into bands of sign
+bits and scores only the profiles that share a band bucket with the request; the returned
+distances are exact.
 """
 
 from __future__ import annotations
@@ -18,126 +19,144 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from pvsignals.functions.embedding import stub_embedding
 
-MAX_BROADCAST_REQUESTS = 20_000
+MAX_REQUESTS_PER_PASS = 20_000
+REQUEST_BLOCK = 256
 RESULT_COLUMNS = ["request_id", "rank", "rxcui", "cutoff_quarter", "display_name", "distance"]
-
-
-def _dot(x: Column, y: Column) -> Column:
-    return F.aggregate(F.zip_with(x, y, lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0), lambda s, v: s + v)
-
-
-def _norm(x: Column) -> Column:
-    return F.sqrt(_dot(x, x))
+PARTIAL_SCHEMA = "request_id long, k int, rxcui long, cutoff_quarter string, display_name string, distance double"
 
 
 def request_vectors(requests: DataFrame, model: str, embed=None) -> DataFrame:
-    """Requests for ``model`` with their query vector ``q`` and its norm."""
+    """Requests for ``model`` with their query vector ``q`` (double precision)."""
     embed = embed or (lambda text: stub_embedding(F.lit(model), text, double=True))
-    reqs = requests.where(F.col("model") == model).withColumn("q", embed(F.col("query_text")))
-    return reqs.withColumn("q_norm", _norm(F.col("q")))
+    return requests.where(F.col("model") == model).withColumn("q", embed(F.col("query_text")))
 
 
 def candidate_profiles(profiles: DataFrame, model: str) -> DataFrame:
-    """Distinct stored profiles embedded by ``model``, with the vector norm."""
+    """Distinct stored profiles embedded by ``model``, with their lower-cased text."""
     cands = profiles.dropDuplicates(["cutoff_quarter", "rxcui"]).where(
         (F.col("model") == model) & F.col("embedding").isNotNull()
     )
     return cands.select(
-        "model", "cutoff_quarter", "rxcui", "display_name", F.lower("profile_text").alias("text_lc"), "embedding",
-        _norm(F.col("embedding")).alias("e_norm"),
+        "cutoff_quarter", "rxcui", "display_name", F.lower("profile_text").alias("text_lc"), "embedding"
     )
 
 
-def _top_k(pairs: DataFrame, k_max: int) -> DataFrame:
-    w = Window.partitionBy("request_id").orderBy("distance", "rxcui", "cutoff_quarter")
-    ranked = pairs.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= k_max).where(F.col("rank") <= F.col("k")).select(*RESULT_COLUMNS)
-
-
-def _slices(requests: DataFrame) -> tuple[list[DataFrame], int]:
-    """Requests cut into slices small enough to broadcast, and the largest ``k`` (one action)."""
-    stats = requests.agg(F.count(F.lit(1)).alias("n"), F.max("k").alias("k")).first()
-    n, k_max = int(stats["n"]), int(stats["k"] or 0)
-    parts = max(1, -(-n // MAX_BROADCAST_REQUESTS))
+def _slices(requests: DataFrame) -> list[DataFrame]:
+    """Requests cut into slices of at most ``MAX_REQUESTS_PER_PASS`` (one counting action)."""
+    n = requests.count()
+    parts = max(1, -(-n // MAX_REQUESTS_PER_PASS))
     if parts == 1:
-        return [requests], k_max
+        return [requests]
     bucket = F.pmod(F.xxhash64("request_id"), F.lit(parts))
-    return [requests.where(bucket == i) for i in range(parts)], k_max
-
-
-def exact_search(requests: DataFrame, candidates: DataFrame, must_contain: bool = False) -> DataFrame:
-    """The ``k`` nearest candidates of every request by ``1 - cosine``, then rxcui, cutoff.
-
-    With ``must_contain``, a candidate qualifies only if its lower-cased text contains the
-    request's lower-cased phrase as a literal substring; the filter precedes the ranking.
-    """
+    return [requests.where(bucket == i) for i in range(parts)]
+
+
+def _signatures(vectors: np.ndarray, bands: int, bits: int, seed: int) -> np.ndarray:
+    """Band buckets (rows x bands) from the signs of seeded random projections."""
+    planes = np.random.default_rng(seed + vectors.shape[1]).standard_normal((bands * bits, vectors.shape[1]))
+    signs = (vectors @ planes.T >= 0).reshape(len(vectors), bands, bits)
+    return (signs * (1 << np.arange(bits))).sum(axis=2)
+
+
+def _best_rows(dist: np.ndarray, k: int) -> np.ndarray:
+    """Indices of the ``k`` smallest finite distances, plus any tied with the k-th."""
+    ok = np.flatnonzero(np.isfinite(dist))
+    if k <= 0:
+        return ok[:0]
+    if len(ok) <= k:
+        return ok
+    kth = np.partition(dist[ok], k - 1)[k - 1]
+    return ok[dist[ok] <= kth]
+
+
+def _scorer(ids, ks, queries, phrases, lsh):
+    """The per-task kernel: score a batch of profiles against every request of the slice."""
+    qn = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+    q_sig = _signatures(queries, *lsh) if lsh else None
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            emb = np.stack([np.asarray(v, dtype=np.float64) for v in batch["embedding"]])
+            e_norm = np.linalg.norm(emb, axis=1)
+            e_sig = _signatures(emb, *lsh) if lsh else None
+            texts = batch["text_lc"]
+            out = []
+            for start in range(0, len(ids), REQUEST_BLOCK):
+                stop = min(start + REQUEST_BLOCK, len(ids))
+                dist = 1.0 - (emb @ qn[start:stop].T) / e_norm[:, None]
+                for j in range(start, stop):
+                    d = dist[:, j - start].copy()
+                    if phrases is not None:
+                        d[~texts.str.contains(phrases[j], regex=False).to_numpy()] = np.inf
+                    if lsh:
+                        d[~(e_sig == q_sig[j]).any(axis=1)] = np.inf
+                    rows = _best_rows(d, int(ks[j]))
+                    if len(rows):
+                        out.append(
+                            pd.DataFrame(
+                                {
+                                    "request_id": ids[j],
+                                    "k": int(ks[j]),
+                                    "rxcui": batch["rxcui"].to_numpy()[rows],
+                                    "cutoff_quarter": batch["cutoff_quarter"].to_numpy()[rows],
+                                    "display_name": batch["display_name"].to_numpy()[rows],
+                                    "distance": d[rows],
+                                }
+                            )
+                        )
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return run
+
+
+def _search(requests: DataFrame, candidates: DataFrame, must_contain: bool, lsh) -> DataFrame:
     if must_contain:
         requests = requests.where(F.col("must_contain").isNotNull())
-    slices, k_max = _slices(requests)
-    if k_max <= 0:
-        k_max = 1
     out = None
-    for part in slices:
-        req = F.broadcast(
-            part.select("model", "request_id", "k", "q", "q_norm", F.lower("must_contain").alias("phrase_lc"))
+    for part in _slices(requests):
+        # A slice holds at most MAX_REQUESTS_PER_PASS query vectors: its size is checked.
+        rows = part.select("request_id", "k", "q", F.lower("must_contain").alias("phrase")).collect()
+        if not rows:
+            continue
+        ids = np.array([r["request_id"] for r in rows], dtype=np.int64)
+        ks = np.array([r["k"] for r in rows], dtype=np.int64)
+        queries = np.array([r["q"] for r in rows], dtype=np.float64)
+        phrases = [r["phrase"] for r in rows] if must_contain else None
+        partial = candidates.mapInPandas(_scorer(ids, ks, queries, phrases, lsh), PARTIAL_SCHEMA)
+        w = Window.partitionBy("request_id").orderBy("distance", "rxcui", "cutoff_quarter")
+        top = (
+            partial.withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= F.col("k"))
+            .select(*RESULT_COLUMNS)
         )
-        pairs = candidates.join(req, "model")
-        if must_contain:
-            pairs = pairs.where(F.col("text_lc").contains(F.col("phrase_lc")))
-        pairs = pairs.withColumn("distance", F.lit(1.0) - _dot(F.col("q"), F.col("embedding")) / (F.col("q_norm") * F.col("e_norm")))
-        top = _top_k(pairs, k_max)
         out = top if out is None else out.unionByName(top)
+    if out is None:
+        spark = candidates.sparkSession
+        return spark.createDataFrame([], PARTIAL_SCHEMA).withColumn("rank", F.lit(0)).select(*RESULT_COLUMNS)
     return out
 
 
-def _band_buckets(bands: int, bits: int, seed: int):
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        planes = {}
-        for vecs in batches:
-            out = []
-            for v in vecs:
-                if v is None:
-                    out.append(None)
-                    continue
-                x = np.asarray(v, dtype=np.float64)
-                if x.shape[0] not in planes:
-                    rng = np.random.default_rng(seed + x.shape[0])
-                    planes[x.shape[0]] = rng.standard_normal((bands * bits, x.shape[0]))
-                signs = (planes[x.shape[0]] @ x >= 0).reshape(bands, bits)
-                out.append((signs * (1 << np.arange(bits))).sum(axis=1).astype(np.int32))
-            yield pd.Series(out, dtype=object)
+def exact_search(requests: DataFrame, candidates: DataFrame, must_contain: bool = False) -> DataFrame:
+    """The ``k`` nearest candidates of every request by ``1 - cosine``, then rxcui, cutoff.
 
-    return F.pandas_udf(run, ArrayType(IntegerType()))
+    With ``must_contain``, a candidate qualifies only if its lower-cased text contains the
+    request's lower-cased phrase as a literal substring; the filter precedes the ranking.
+    """
+    return _search(requests, candidates, must_contain, None)
 
 
 def approx_search(
     requests: DataFrame, candidates: DataFrame, bands: int = 12, bits: int = 2, seed: int = 17
 ) -> DataFrame:
-    """Approximate ``k`` nearest profiles: candidates share a random-hyperplane band bucket
-    with the request; returned distances are exact.  More bands raise recall; more bits per
-    band cut the candidates.  A fixed seed gives the same rows on every run."""
-    buckets = _band_buckets(bands, bits, seed)
-    prof = candidates.withColumn("sig", buckets(F.col("embedding"))).select(
-        "*", F.posexplode("sig").alias("band", "bucket")
-    )
-    slices, k_max = _slices(requests)
-    k_max = max(k_max, 1)
-    out = None
-    for part in slices:
-        req = part.select("model", "request_id", "k", "q", "q_norm", buckets(F.col("q")).alias("qsig")).select(
-            "*", F.posexplode("qsig").alias("band", "bucket")
-        )
-        pairs = prof.join(F.broadcast(req), ["model", "band", "bucket"])
-        # A pair that shares several bands is kept only at the first, so no shuffle is needed to de-duplicate.
-        first = F.array_position(F.zip_with("sig", "qsig", lambda x, y: x == y), True) - 1
-        pairs = pairs.where(F.col("band") == first)
-        pairs = pairs.withColumn("distance", F.lit(1.0) - _dot(F.col("q"), F.col("embedding")) / (F.col("q_norm") * F.col("e_norm")))
-        top = _top_k(pairs, k_max)
-        out = top if out is None else out.unionByName(top)
-    return out
+    """Approximate ``k`` nearest profiles: only profiles sharing a random-hyperplane band
+    bucket with the request are scored; returned distances are exact.  More bands raise
+    recall; more bits per band cut the candidates.  A fixed seed gives the same rows."""
+    return _search(requests, candidates, False, (bands, bits, seed))
