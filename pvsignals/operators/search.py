@@ -74,10 +74,23 @@ def _best_rows(dist: np.ndarray, k: int) -> np.ndarray:
     return ok[dist[ok] <= kth]
 
 
-def _scorer(ids, ks, queries, phrases, lsh):
-    """The per-task kernel: score a batch of profiles against every request of the slice."""
+def _frame(ids, ks, batch, rows, reqs, dist) -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "request_id": ids[reqs],
+            "k": ks[reqs].astype(np.int32),
+            "rxcui": batch["rxcui"].to_numpy()[rows],
+            "cutoff_quarter": batch["cutoff_quarter"].to_numpy()[rows],
+            "display_name": batch["display_name"].to_numpy()[rows],
+            "distance": dist,
+        }
+    )
+
+
+def _exact_scorer(ids, ks, queries, phrases):
+    """Per-task kernel: score each batch of profiles against every request of the slice
+    (one matrix product per block of requests) and keep each request's best rows."""
     qn = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-    q_sig = _signatures(queries, *lsh) if lsh else None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -85,7 +98,6 @@ def _scorer(ids, ks, queries, phrases, lsh):
                 continue
             emb = np.stack([np.asarray(v, dtype=np.float64) for v in batch["embedding"]])
             e_norm = np.linalg.norm(emb, axis=1)
-            e_sig = _signatures(emb, *lsh) if lsh else None
             texts = batch["text_lc"]
             out = []
             for start in range(0, len(ids), REQUEST_BLOCK):
@@ -95,28 +107,66 @@ def _scorer(ids, ks, queries, phrases, lsh):
                     d = dist[:, j - start].copy()
                     if phrases is not None:
                         d[~texts.str.contains(phrases[j], regex=False).to_numpy()] = np.inf
-                    if lsh:
-                        d[~(e_sig == q_sig[j]).any(axis=1)] = np.inf
                     rows = _best_rows(d, int(ks[j]))
                     if len(rows):
-                        out.append(
-                            pd.DataFrame(
-                                {
-                                    "request_id": ids[j],
-                                    "k": int(ks[j]),
-                                    "rxcui": batch["rxcui"].to_numpy()[rows],
-                                    "cutoff_quarter": batch["cutoff_quarter"].to_numpy()[rows],
-                                    "display_name": batch["display_name"].to_numpy()[rows],
-                                    "distance": d[rows],
-                                }
-                            )
-                        )
+                        out.append(_frame(ids, ks, batch, rows, np.full(len(rows), j), d[rows]))
             if out:
                 yield pd.concat(out, ignore_index=True)
 
     return run
 
 
+def _bucket_scorer(ids, ks, queries, lsh):
+    """Per-task kernel for the approximate search: only profile-request pairs that share a
+    band bucket are scored, so the work follows the collisions, not all pairs."""
+    bands = lsh[0]
+    qn = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+    q_sig = _signatures(queries, *lsh)
+    index = []
+    for b in range(bands):
+        by_bucket: dict[int, list[int]] = {}
+        for j, v in enumerate(q_sig[:, b]):
+            by_bucket.setdefault(int(v), []).append(j)
+        index.append({v: np.array(js) for v, js in by_bucket.items()})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            emb = np.stack([np.asarray(v, dtype=np.float64) for v in batch["embedding"]])
+            e_norm = np.linalg.norm(emb, axis=1)
+            e_sig = _signatures(emb, *lsh)
+            rows_l, reqs_l = [], []
+            for b in range(bands):
+                for v in np.unique(e_sig[:, b]):
+                    reqs = index[b].get(int(v))
+                    if reqs is None:
+                        continue
+                    rows = np.flatnonzero(e_sig[:, b] == v)
+                    rows_l.append(np.repeat(rows, len(reqs)))
+                    reqs_l.append(np.tile(reqs, len(rows)))
+            if not rows_l:
+                continue
+            pair = np.unique(np.concatenate(rows_l) * len(ids) + np.concatenate(reqs_l))
+            rows, reqs = pair // len(ids), pair % len(ids)
+            dist = 1.0 - np.einsum("ij,ij->i", emb[rows], qn[reqs]) / e_norm[rows]
+            order = np.lexsort((dist, reqs))
+            rows, reqs, dist = rows[order], reqs[order], dist[order]
+            keep = np.zeros(len(order), dtype=bool)
+            starts = np.flatnonzero(np.r_[True, reqs[1:] != reqs[:-1]])
+            ends = np.r_[starts[1:], len(reqs)]
+            for s0, e0 in zip(starts, ends):
+                k = int(ks[reqs[s0]])
+                if k <= 0:
+                    continue
+                kth = dist[min(s0 + k, e0) - 1]
+                keep[s0:e0] = dist[s0:e0] <= kth
+            if keep.any():
+                yield _frame(ids, ks, batch, rows[keep], reqs[keep], dist[keep])
+
+    return run
+
+
 def _search(requests: DataFrame, candidates: DataFrame, must_contain: bool, lsh) -> DataFrame:
     if must_contain:
         requests = requests.where(F.col("must_contain").isNotNull())
@@ -130,7 +180,8 @@ def _search(requests: DataFrame, candidates: DataFrame, must_contain: bool, lsh)
         ks = np.array([r["k"] for r in rows], dtype=np.int64)
         queries = np.array([r["q"] for r in rows], dtype=np.float64)
         phrases = [r["phrase"] for r in rows] if must_contain else None
-        partial = candidates.mapInPandas(_scorer(ids, ks, queries, phrases, lsh), PARTIAL_SCHEMA)
+        kernel = _bucket_scorer(ids, ks, queries, lsh) if lsh else _exact_scorer(ids, ks, queries, phrases)
+        partial = candidates.mapInPandas(kernel, PARTIAL_SCHEMA)
         w = Window.partitionBy("request_id").orderBy("distance", "rxcui", "cutoff_quarter")
         top = (
             partial.withColumn("rank", F.row_number().over(w))
