@@ -29,7 +29,7 @@ def render_profiles(top_per_drug: DataFrame, names: DataFrame, cutoff: Column) -
     """One text per drug from its ranked top signals, with the SHA-256 of its UTF-8 bytes.
 
     ``top_per_drug`` has ``(rxcui, rank, pt, a, ror_ci_low)``; ``names`` has
-    ``(rxcui, display_name)``.
+    ``(rxcui, display_name)``; a drug without a name shows its id.
     """
     lines = top_per_drug.select("rxcui", F.struct("rank", _signal_line(F.col("pt"), F.col("a"), F.col("ror_ci_low")).alias("line")).alias("l"))
     per_drug = lines.groupBy("rxcui").agg(F.array_sort(F.collect_list("l")).alias("ls"))
@@ -42,7 +42,8 @@ def render_profiles(top_per_drug: DataFrame, names: DataFrame, cutoff: Column) -
         F.lit("\ntop reactions by ror_ci_low:\n"), body, F.lit("\n"),
     )
     return (
-        per_drug.join(names, "rxcui")
+        per_drug.join(names, "rxcui", "left")
+        .withColumn("display_name", F.coalesce("display_name", F.col("rxcui").cast("string")))
         .withColumn("cutoff_quarter", cutoff)
         .withColumn("profile_text", text)
         .select("cutoff_quarter", "rxcui", "display_name", "profile_text", F.sha2(F.col("profile_text"), 256).alias("profile_sha256"))

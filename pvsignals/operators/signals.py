@@ -116,9 +116,14 @@ def top_signals(stats: DataFrame, n: int = TOP_OVERALL) -> DataFrame:
     )
 
 
+def matched_names(drug_map: DataFrame) -> DataFrame:
+    """The smallest matched name key of every drug id of the map."""
+    return drug_map.where(F.col("status") == MATCHED).groupBy("rxcui").agg(F.min("name_key").alias("display_name"))
+
+
 def display_names(stats: DataFrame, drug_map: DataFrame) -> DataFrame:
     """Per drug of the stats: its smallest matched name key, else its id as text."""
-    names = drug_map.where(F.col("status") == MATCHED).groupBy("rxcui").agg(F.min("name_key").alias("display_name"))
+    names = matched_names(drug_map)
     ids = stats.select("rxcui").distinct()
     return ids.join(names, "rxcui", "left").select(
         "rxcui", F.coalesce("display_name", F.col("rxcui").cast("string")).alias("display_name")

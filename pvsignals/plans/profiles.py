@@ -20,9 +20,8 @@ def _stored(spark, tables_dir):
 
 def fresh_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = signal_run(spark, tables_dir)
-    stats = run.stats
-    names = S.display_names(stats, run.drug_map)
-    return P.render_profiles(S.top_signals_per_drug(stats), names, S.cutoff_quarter(run.current))
+    names = S.matched_names(run.drug_map)
+    return P.render_profiles(S.top_signals_per_drug(run.stats), names, S.cutoff_quarter(run.current))
 
 
 def drug_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
