@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from pvsignals.functions.literals import Struct, inline_table
 from pvsignals.sources.lines import field_named
 from pvsignals.sources.layouts import LAYOUTS, TABLES
 
@@ -124,7 +125,11 @@ def rule_rows() -> list[tuple]:
 
 def rules_frame(spark) -> DataFrame:
     """The rule table: small, fixed, one row per era and table."""
-    return spark.createDataFrame(rule_rows(), f"era string, table_name string, rules {RULE_TYPE}")
+    rows = [
+        (era, table, [Struct(kind=k, column=c, code=code, vocab=v) for k, c, code, v in rules])
+        for era, table, rules in rule_rows()
+    ]
+    return inline_table(spark, ["era", "table_name", "rules"], rows, {"rules": RULE_TYPE})
 
 
 def member_rules(rules: Column, header_columns: Column) -> Column:

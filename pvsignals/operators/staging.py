@@ -44,8 +44,15 @@ class ArchiveLoad:
 
     @cached_property
     def quarters(self) -> DataFrame:
-        """``(quarter, loaded)``: one row per archive quarter; ``loaded`` when its layout passed."""
-        return self.findings.groupBy("quarter").agg(F.bool_and("archive_ok").alias("loaded"))
+        """``(quarter, loaded)``: one row per archive quarter; ``loaded`` when its layout passed.
+
+        Staging, deletions and the report all depend on it, so it is written once (one row
+        per archive) rather than re-derived from the layout check in each plan.
+        """
+        verdict = self.findings.groupBy("quarter").agg(F.bool_and("archive_ok").alias("loaded"))
+        path = f"{self.work_dir.rstrip('/')}/archive_quarters"
+        verdict.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(verdict.schema).parquet(path)
 
     @cached_property
     def loaded_quarters(self) -> DataFrame:

@@ -113,9 +113,27 @@ LAYOUT_SCHEMA = StructType(
 
 def layout_frame(spark: SparkSession) -> DataFrame:
     """One row per era and table: expected columns, header aliases and the trailing-``$`` flag."""
+    from pvsignals.functions.literals import inline_table
+
     rows = [
         (era, t, list(lay.columns), dict(lay.aliases), lay.trailing_delimiter)
         for era, tables in LAYOUTS.items()
         for t, lay in tables.items()
     ]
-    return spark.createDataFrame(rows, LAYOUT_SCHEMA)
+    return inline_table(
+        spark, [f.name for f in LAYOUT_SCHEMA.fields], rows, {"aliases": "map<string,string>"}
+    )
+
+
+def era_layouts(spark: SparkSession) -> DataFrame:
+    """One row per era: ``expected`` (table -> columns) and ``aliases`` (table -> alias map)."""
+    from pvsignals.functions.literals import inline_table
+
+    rows = [
+        (era, {t: list(lay.columns) for t, lay in tables.items()}, {t: dict(lay.aliases) for t, lay in tables.items()})
+        for era, tables in LAYOUTS.items()
+    ]
+    return inline_table(
+        spark, ["era", "expected", "aliases"], rows,
+        {"expected": "map<string,array<string>>", "aliases": "map<string,map<string,string>>"},
+    )
