@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from pvsignals.functions.literals import Struct, inline_table
-from pvsignals.sources.lines import field_named
+from pvsignals.sources.fields import field_named
 from pvsignals.sources.layouts import LAYOUTS, TABLES
 
 REQUIRED = "missing_required"

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from pvsignals.functions.quarters import CURRENT_ERA_FIRST_QKEY, era_of, quarter_key
 from pvsignals.functions.text import drop_trailing_cr, is_blank, strip_ws
+from pvsignals.operators.quality import member_rules, rules_frame
+from pvsignals.sources.fields import field_named
 from pvsignals.sources.layouts import layout_frame, staging_columns
 from pvsignals.sources.members import is_deletion_list, member_table, normalized_header
 
@@ -43,8 +45,6 @@ def member_headers(spark: SparkSession, lines: DataFrame) -> DataFrame:
         drop_trailing_cr(F.col("line")).alias("header"),
     ).where(F.col("table_name").isNotNull())
     heads = heads.withColumn("qkey", quarter_key(F.col("quarter"))).withColumn("era", era_of(F.col("qkey")))
-    from pvsignals.operators.quality import member_rules, rules_frame
-
     layouts = F.broadcast(layout_frame(spark))
     no_aliases = F.create_map().cast("map<string,string>")
     named = heads.join(layouts, ["era", "table_name"], "left").select(
@@ -106,18 +106,6 @@ def field_parts(judged: DataFrame) -> Column:
     return F.when(surplus, F.slice(parts, 1, F.col("header_fields"))).otherwise(parts)
 
 
-def field_named(parts: Column, header_columns: Column, name: str) -> Column:
-    """The field a member's header names ``name``, with ``''`` read as NULL; NULL when the
-    header has no such column."""
-    # array_position is 0 when absent, and get() at -1 is NULL.
-    value = F.get(parts, (F.array_position(header_columns, F.lit(name)) - 1).cast("int"))
-    return F.nullif(value, F.lit(""))
-
-
-def has_column(header_columns: Column, name: str) -> Column:
-    return F.array_contains(header_columns, F.lit(name))
-
-
 def parsed_lines(judged: DataFrame) -> DataFrame:
     """Parsed lines with their field array ``parts``."""
     return judged.where(F.col("status") == STATUS_PARSED).withColumn("parts", field_parts(judged))
