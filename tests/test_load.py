@@ -72,3 +72,27 @@ def test_failed_layout_loads_nothing(spark, tmp_path):
     assert {r.status for r in load.report.collect()} == {"layout_failed"}
     codes = {r.code for r in load.findings.collect()}
     assert codes == {"header_mismatch"}
+
+
+def test_staging_replaces_loaded_quarters_only(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from pvsignals.plans.load import archive_load, staged_snapshot
+    from pvsignals.plans.tables import read_table
+
+    root = str(tmp_path / "stage")
+    load = archive_load(spark, sf001, root)
+    staged = staged_snapshot(spark, sf001, load, root)
+    history = read_table(spark, sf001, "demo_history")
+    loaded = {r.quarter for r in load.loaded_quarters.collect()}
+    assert "2013q1" in loaded and "2025q4" not in loaded
+    demo = staged["demo"]
+    # A quarter that was loaded holds exactly the freshly staged rows, whatever the history had.
+    fresh = load.staged("demo").where(F.col("quarter") == "2013q1")
+    got = demo.where(F.col("quarter") == "2013q1")
+    assert got.exceptAll(fresh).count() == 0 and fresh.exceptAll(got).count() == 0
+    # Every other quarter keeps its history rows unchanged.
+    cols = demo.columns
+    kept = history.where(~F.col("quarter").isin(*loaded)).select(cols)
+    other = demo.where(~F.col("quarter").isin(*loaded))
+    assert other.exceptAll(kept).count() == 0 and kept.exceptAll(other).count() == 0
