@@ -361,3 +361,16 @@ def test_harmonize_names_fields_by_era_aliases(spark):
         "6001", "88", "2", "M", "FR", None)
     reasons = {r.quarter: r.reasons for r in Q.validate(L.parsed_lines(judged)).collect()}
     assert reasons == {"2011q3": [], "2013q1": []}
+
+
+def test_certification_fails_on_drift(spark):
+    good = spark.createDataFrame([("2026q2", "1", "10")], "quarter string, primaryid string, caseid string")
+    report = Q.certify(good, ["quarter", "primaryid", "caseid"], {"quarter", "primaryid", "caseid"})
+    assert all(r.ok for r in report.collect())
+    Q.assert_certified(report)
+    # A NULL report id and a column out of order must both fail.
+    bad = spark.createDataFrame([("2026q2", "10", None)], "quarter string, caseid string, primaryid string")
+    report = Q.certify(bad, ["quarter", "primaryid", "caseid"], {"quarter", "primaryid", "caseid"})
+    assert {r.position for r in report.collect() if not r.ok} == {2, 3}
+    with pytest.raises(Q.CertificationError):
+        Q.assert_certified(report)
