@@ -374,3 +374,34 @@ def test_certification_fails_on_drift(spark):
     assert {r.position for r in report.collect() if not r.ok} == {2, 3}
     with pytest.raises(Q.CertificationError):
         Q.assert_certified(report)
+
+
+def test_sync_keeps_vectors_and_is_idempotent(spark):
+    schema = ("cutoff_quarter string, rxcui long, display_name string, profile_text string, profile_sha256 string, "
+              "embedding array<float>, embedded_sha string, model string")
+    stored = spark.createDataFrame(
+        [
+            ("2025q3", 1, "A", "old a", "h0", [1.0], "h0", "stub-shake256-v1"),
+            ("2026q2", 1, "A", "a", "h1", [0.5], "h1", "stub-shake256-v1"),
+            ("2026q2", 1, "A", "a", "h1", [0.5], "h1", "stub-shake256-v1"),
+            ("2026q2", 2, "B", "b", "h2", None, None, None),
+        ],
+        schema,
+    )
+    fresh = spark.createDataFrame(
+        [("2026q2", 1, "A", "a2", "h9"), ("2026q2", 3, "C", "c", "h3")],
+        "cutoff_quarter string, rxcui long, display_name string, profile_text string, profile_sha256 string",
+    )
+    once = P.sync_profiles(stored, fresh)
+    got = {(r.cutoff_quarter, r.rxcui): r for r in once.collect()}
+    assert set(got) == {("2025q3", 1), ("2026q2", 1), ("2026q2", 3)}
+    assert got[("2026q2", 1)].profile_text == "a2" and got[("2026q2", 1)].embedding == [0.5]
+    assert got[("2026q2", 3)].embedding is None and got[("2025q3", 1)].profile_text == "old a"
+    counts = P.sync_counts(stored, fresh).first()
+    assert (counts.built, counts.removed) == (2, 1)
+    twice = P.sync_profiles(once, fresh)
+
+    def rows(df):
+        return sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect()), key=repr)
+
+    assert rows(twice) == rows(once)
