@@ -405,3 +405,19 @@ def test_sync_keeps_vectors_and_is_idempotent(spark):
         return sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect()), key=repr)
 
     assert rows(twice) == rows(once)
+
+
+def test_rankings_order_and_nulls(spark):
+    from pvsignals.operators import signals as S
+
+    stats = spark.createDataFrame(
+        [(1, "b", 5, 2.0, 1.5), (1, "a", 3, 2.0, 1.5), (1, "c", 4, None, None), (2, "a", 9, 3.0, 2.5), (2, "z", 3, 1.0, 0.1)],
+        "rxcui long, pt string, a long, ror double, ror_ci_low double",
+    )
+    per_drug = [(r.rxcui, r["rank"], r.pt) for r in S.top_signals_per_drug(stats, 2).orderBy("rxcui", "rank").collect()]
+    assert per_drug == [(1, 1, "a"), (1, 2, "b"), (2, 1, "a"), (2, 2, "z")]
+    with_null = [(r["rank"], r.pt) for r in S.top_signals_per_drug(stats, 5).where("rxcui = 1").orderBy("rank").collect()]
+    assert with_null[-1] == (3, "c")
+    overall = [(r["rank"], r.rxcui, r.pt) for r in S.top_signals(stats, 3).orderBy("rank").collect()]
+    assert overall == [(1, 2, "a"), (2, 1, "a"), (3, 1, "b")]
+    assert S.top_signals(stats, 25).count() == 4
