@@ -421,3 +421,16 @@ def test_rankings_order_and_nulls(spark):
     overall = [(r["rank"], r.rxcui, r.pt) for r in S.top_signals(stats, 3).orderBy("rank").collect()]
     assert overall == [(1, 2, "a"), (2, 1, "a"), (3, 1, "b")]
     assert S.top_signals(stats, 25).count() == 4
+
+
+def test_vocabulary_repeats_and_cached_misses(spark):
+    vocab = spark.createDataFrame(
+        [("ASPIRIN", 20), ("ASPIRIN", 10), ("ASPIRIN", 10), ("METFORMIN", 6809), ("aspirin", 1)], "name string, rxcui long"
+    )
+    cache = spark.createDataFrame([("METFORMIN", None, "no_match", None)], "name_key string, rxcui long, status string, matched_via string")
+    keys = spark.createDataFrame([("ASPIRIN",), ("METFORMIN",), ("ASPIRIN SODIUM",)], "name_key string")
+    resolved = {r.name_key: (r.rxcui, r.matched_via) for r in N.resolve_names(N.pending_name_keys(keys, cache), vocab).collect()}
+    # The cached miss is an answer: it is not looked up again even though the vocabulary has it now.
+    assert resolved == {"ASPIRIN": (10, "exact"), "ASPIRIN SODIUM": (10, "salt_stripped")}
+    dmap = {r.name_key: r.status for r in N.extend_drug_map(cache, N.resolve_names(N.pending_name_keys(keys, cache), vocab)).collect()}
+    assert dmap["METFORMIN"] == "no_match"
