@@ -58,6 +58,9 @@ def test_small_quarter_loads(spark, tmp_path):
     assert load.deletions.count() == 2
     q = {(r.source_member.split("/")[-1][:4], r.reason_codes) for r in load.quarantine.collect()}
     assert q == {("DEMO", "vocab_violation:sex"), ("DRUG", "join_orphan"), ("REAC", "field_count_mismatch")}
+    payload = {r.reason_codes: (r.locator, r.raw_payload, r.scope) for r in load.quarantine.collect()}
+    assert payload["vocab_violation:sex"] == (None, _demo("301", "30", "XX").removesuffix("\r"), "row")
+    assert payload["field_count_mismatch"] == ("line:3", "201$20$Rash$$EXTRA\r", "line")
     report = {r.table_name: r for r in load.report.collect()}
     assert report[None].rows_loaded == 4 and report[None].rows_quarantined == 3
     assert report["drug"].join_orphans == 1 and report[None].deleted_ids_listed == 2
