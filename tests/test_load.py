@@ -99,3 +99,20 @@ def test_staging_replaces_loaded_quarters_only(spark, sf001, tmp_path):
     kept = history.where(~F.col("quarter").isin(*loaded)).select(cols)
     other = demo.where(~F.col("quarter").isin(*loaded))
     assert other.exceptAll(kept).count() == 0 and kept.exceptAll(other).count() == 0
+
+
+def test_every_line_is_staged_quarantined_or_blank(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    from pvsignals.plans.load import archive_load
+    from pvsignals.plans.sources import member_line_counts
+
+    load = archive_load(spark, odd, str(tmp_path / "load"))
+    loaded = [r.quarter for r in load.loaded_quarters.collect()]
+    lines = member_line_counts(spark, odd).where(F.col("quarter").isin(*loaded)).agg(F.sum("data_lines")).first()[0]
+    totals = load.report.where(F.col("table_name").isNull()).agg(
+        F.sum(F.col("rows_loaded") + F.col("rows_quarantined") + F.col("blank_lines"))
+    ).first()[0]
+    assert totals == lines
+    staged = sum(load.staged(t).count() for t in ("demo", "drug", "reac", "outc", "rpsr", "ther", "indi"))
+    assert staged == load.report.where(F.col("table_name").isNull()).agg(F.sum("rows_loaded")).first()[0]
