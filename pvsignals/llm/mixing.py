@@ -147,10 +147,13 @@ def document_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, with its own columns."""
-    taken = mix(document_sizes(docs, id_col, text_col, source_col)).filter("copies > 0").select("id", F.col("source").alias("_source"), "size", "copies").distinct()
+    taken = mix(document_sizes(docs, id_col, text_col, source_col)).filter("copies > 0").select(
+        *[F.col(c).alias(f"_{c}") for c in ("id", "source", "size", "copies")]
+    )
     match = (
-        F.col(id_col).eqNullSafe(F.col("id"))
-        & F.col(source_col).eqNullSafe(F.col("_source"))
-        & (word_count(F.col(text_col)) == F.col("size"))
+        docs[id_col].eqNullSafe(F.col("_id"))
+        & docs[source_col].eqNullSafe(F.col("_source"))
+        & (word_count(docs[text_col]) == F.col("_size"))
     )
-    return docs.join(taken, match).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*[docs[c] for c in docs.columns])
+    mixed = docs.join(taken.distinct(), match)
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
