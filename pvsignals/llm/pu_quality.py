@@ -148,7 +148,7 @@ def score(features: DataFrame, model: QualityModel, id_col: str = "doc_id") -> D
         for batch in batches:
             if batch.num_rows:
                 rows = np.array(batch.column(columns.index("features")).to_pylist(), dtype=np.float64)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.scores(rows))], [*columns, "score"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.scores(rows).astype(np.float64))], [*columns, "score"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in features.schema)
     return features.mapInArrow(run, f"{fields}, score double")
