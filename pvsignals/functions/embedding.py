@@ -1,7 +1,7 @@
 """Text embedders and the Arrow-batched UDF that applies them on executors.
 
 An embedder is any object with a ``model_name`` and ``embed(texts) -> list of vectors``.
-The offline default, :class:`HashEmbedder`, has no semantics: it reads SHAKE-256 of the
+The offline stub, :func:`stub_vector`, has no semantics: it reads SHAKE-256 of the
 model name, a NUL byte and the text as 384 little-endian uint32 values, maps each to
 ``v / 2**31 - 1`` and normalises the vector.  Equal texts give equal vectors, which is
 all that bookkeeping, storage and ranking tests need.
@@ -10,6 +10,7 @@ all that bookkeeping, storage and ranking tests need.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,38 +23,22 @@ STUB_MODEL = "stub-shake256-v1"
 DIM = 384
 
 
-class HashEmbedder:
-    """Deterministic unit vectors from SHAKE-256; identical text gives an identical vector."""
-
-    def __init__(self, model_name: str = STUB_MODEL, dim: int = DIM) -> None:
-        self.model_name = model_name
-        self.dim = dim
-
-    def embed_one(self, text: str) -> np.ndarray:
-        raw = hashlib.shake_256(f"{self.model_name}\x00{text}".encode()).digest(self.dim * 4)
-        x = np.frombuffer(raw, dtype="<u4").astype(np.float64) / 2**31 - 1.0
-        norm = sum((x * x).tolist()) ** 0.5
-        return x / norm
-
-    def embed(self, texts: list[str]) -> list[np.ndarray]:
-        return [self.embed_one(t) for t in texts]
-
-
-def stub_vector(model: str, text: str) -> np.ndarray:
-    return HashEmbedder(model).embed_one(text)
+def stub_vector(model: str, text: str, dim: int = DIM) -> np.ndarray:
+    """The unit vector that stands for a text under a model name; see the module's description."""
+    stream = hashlib.shake_256(b"\0".join((model.encode(), text.encode())))
+    vector = np.frombuffer(stream.digest(4 * dim), "<u4") / 2**31 - 1.0
+    return vector / math.sqrt(sum(v * v for v in vector.tolist()))
 
 
 def _stub_batches(dtype):
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        cache: dict[str, HashEmbedder] = {}
         for models, texts in batches:
             out = []
             for m, t in zip(models, texts):
                 if m is None or t is None:
                     out.append(None)
                     continue
-                emb = cache.setdefault(m, HashEmbedder(m))
-                out.append(emb.embed_one(t).astype(dtype))
+                out.append(stub_vector(m, t).astype(dtype))
             yield pd.Series(out, dtype=object)
 
     return run

@@ -61,19 +61,6 @@ class Rule:
     def code(self) -> str:
         return f"{self.kind}:{self.column}"
 
-    def fails(self, value: Column) -> Column:
-        if self.kind == REQUIRED:
-            return value.isNull()
-        if self.kind == DIGITS:
-            return value.isNotNull() & ~value.rlike(DIGITS_RE)
-        if self.kind == NUMERIC:
-            return value.isNotNull() & ~value.rlike(NUMERIC_RE)
-        if self.kind == DATE:
-            return value.isNotNull() & ~value.rlike(DATE_RE)
-        if self.kind == VOCAB:
-            return value.isNotNull() & ~value.isin(*VOCABULARIES[self.column])
-        raise ValueError(self.kind)
-
 
 def _rules(spec: str) -> tuple[Rule, ...]:
     """``"required,digits:primaryid vocab:sex"`` -> rules in that order."""
@@ -248,6 +235,6 @@ class CertificationError(AssertionError):
 
 def assert_certified(report: DataFrame) -> None:
     """Raise when any column of a certification report is not ok (an action)."""
-    bad = report.where(~F.col("ok")).select("position", "column_name", "expected_name").limit(20).collect()
+    bad = report.where(~F.col("ok")).select("position", "column_name", "expected_name").collect()
     if bad:
         raise CertificationError(f"table failed certification: {[tuple(r) for r in bad]}")

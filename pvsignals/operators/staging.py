@@ -101,8 +101,8 @@ class ArchiveLoad:
             F.concat(F.lit("line:"), F.col("line_no").cast("string")).alias("locator"),
             F.lit(L.STATUS_MISMATCH).alias("reason_codes"),
             F.concat(
-                F.lit("expected "), F.col("header_fields").cast("string"), F.lit(" fields, found "),
-                F.col("fields").cast("string"),
+                F.lit("line has "), F.col("fields").cast("string"), F.lit(" values for "),
+                F.col("header_fields").cast("string"), F.lit(" columns"),
             ).alias("detail"),
             F.col("line").alias("raw_payload"),
         )

@@ -65,7 +65,3 @@ def one_row_stats(df: DataFrame) -> dict:
     """The single row of a small report frame as a dict (an action over one row)."""
     row = df.first()
     return row.asDict(recursive=True) if row else {}
-
-
-def as_json_rows(df: DataFrame) -> DataFrame:
-    return df.select(F.to_json(F.struct("*")).alias("json"))

@@ -1,8 +1,10 @@
 """Ingest newly landed archives as they arrive, and end in the same state as a backfill.
 
-Landed archives arrive as files of raw lines, one file per archive.  A file-source stream
-picks up each new file once (its progress lives in the checkpoint), and every micro-batch
-loads its quarters exactly as a backfill would: verify, judge, check, stage, quarantine.
+Landed archives arrive as files of raw lines; a quarter may come in any number of files.  A
+file-source stream picks up each new file once (its progress lives in the checkpoint).  Every
+micro-batch keeps its lines and loads its quarters from all their lines so far, exactly as a
+backfill would: verify, judge, check, stage, quarantine.  A line that lands again under the
+same quarter, member and number replaces the earlier one.
 
 A micro-batch writes into a folder of its own attempt and then appends one commit row.
 A crash before the commit leaves an uncommitted folder that nothing reads; the restarted
@@ -41,10 +43,26 @@ COMMITS_SCHEMA = StructType(
 STAGED = ("demo", "drug", "reac", "outc", "rpsr", "ther", "indi")
 
 
+def _lines_so_far(spark: SparkSession, state_root: str, attempt: str, batch_id: int) -> DataFrame:
+    """All landed lines of the quarters in this attempt, from it and from earlier batches."""
+    own = spark.read.schema(LINES_SCHEMA).parquet(f"{attempt}/lines")
+    quarters = own.select("quarter").distinct()
+    earlier = _commits(spark, state_root).where(F.col("batch_id") < batch_id).join(quarters, "quarter", "left_semi")
+    # A batch that was replayed after its commit has several attempts; the last one counts.
+    last = earlier.groupBy("batch_id").agg(F.max("attempt").alias("attempt")).orderBy("batch_id").collect()
+    lines = own.withColumn("batch_id", F.lit(batch_id))
+    for row in last:  # one path per batch that brought lines of these quarters
+        part = spark.read.schema(LINES_SCHEMA).parquet(f"{row['attempt']}/lines").join(quarters, "quarter", "left_semi")
+        lines = lines.unionByName(part.withColumn("batch_id", F.lit(row["batch_id"])))
+    newest = F.max(F.struct("batch_id", "line"))["line"].alias("line")
+    return lines.groupBy("quarter", "member", "line_no").agg(newest)
+
+
 def _load_batch(spark: SparkSession, listing: DataFrame, state_root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         attempt = f"{state_root}/attempts/{batch_id}-{uuid.uuid4().hex}"
-        lines = batch.select("quarter", "member", "line_no", "line")
+        write_new(batch.select("quarter", "member", "line_no", "line"), f"{attempt}/lines")
+        lines = write_new(_lines_so_far(spark, state_root, attempt, batch_id), f"{attempt}/lines_so_far")
         # The quarters of one batch: a handful of rows, one per landed archive.
         quarters = lines.select("quarter").distinct().withColumn("attempt", F.lit(attempt))
         load = ArchiveLoad(spark, listing.join(F.broadcast(quarters.select("quarter")), "quarter", "left_semi"), lines,
@@ -68,6 +86,8 @@ def ingest_new(spark: SparkSession, landing: str, listing: DataFrame, state_root
     Runs until the backlog is drained (``availableNow``) and returns; a later call picks up
     only newer files.  ``listing`` is the member listing of the landed archives.
     """
+    # An empty part, so that the first batch finds a table of commits.
+    spark.createDataFrame([], COMMITS_SCHEMA).write.mode("append").parquet(f"{state_root}/commits")
     stream = (
         spark.readStream.schema(LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -91,10 +111,13 @@ def _columns(name: str) -> list[str]:
     return ["quarter", *staging_columns(name[len("stg_"):])]
 
 
+def _commits(spark: SparkSession, state_root: str) -> DataFrame:
+    return spark.read.schema(COMMITS_SCHEMA).parquet(f"{state_root}/commits")
+
+
 def latest_attempts(spark: SparkSession, state_root: str) -> DataFrame:
-    """The latest committed attempt per quarter."""
-    commits = spark.read.schema(COMMITS_SCHEMA).parquet(f"{state_root}/commits")
-    return commits.groupBy("quarter").agg(F.max(F.struct("batch_id", "attempt"))["attempt"].alias("attempt"))
+    """The latest committed attempt per quarter; it holds all lines that had landed by then."""
+    return _commits(spark, state_root).groupBy("quarter").agg(F.max(F.struct("batch_id", "attempt"))["attempt"].alias("attempt"))
 
 
 def streamed_staging(spark: SparkSession, state_root: str, history: dict[str, DataFrame]) -> dict[str, DataFrame]:

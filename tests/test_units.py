@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pvsignals.functions.embedding import HashEmbedder, stub_vector
+from pvsignals.functions.embedding import STUB_MODEL, stub_vector
 from pvsignals.functions.stats import with_statistics
 from pvsignals.operators import names as N
 from pvsignals.operators import profiles as P
@@ -204,7 +204,7 @@ def test_stub_embedding_is_unit_and_deterministic(spark):
     vecs = [np.array(r[0]) for r in df.select(stub_embedding(F.lit("stub-shake256-v1"), F.col("t"))).collect()]
     assert np.allclose(vecs[0], vecs[1]) and not np.allclose(vecs[0], vecs[2])
     assert abs(np.linalg.norm(vecs[0]) - 1) < 1e-6
-    assert np.allclose(vecs[0], HashEmbedder().embed(["hello"])[0], atol=1e-6)
+    assert np.allclose(vecs[0], stub_vector(STUB_MODEL, "hello"), atol=1e-6)
 
 
 def _profiles(spark):
