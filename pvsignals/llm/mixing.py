@@ -26,7 +26,7 @@ from pyspark.sql import Window as W
 from pvsignals.llm.words import word_count
 from pvsignals.plans.tables import new_run_dir
 
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 4_000
 MOST_COPIES = 3
 LANDING = 12  # documents whose rounding is tried in every way
 
