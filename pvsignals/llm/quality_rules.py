@@ -158,5 +158,13 @@ def judge(docs: DataFrame, text: str = "text", sample_rows: int = 2000) -> DataF
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The documents that no rule rejects, with their own columns."""
-    return judge(docs, text).filter(F.col("rejected_by").isNull()).select(*docs.columns)
+    """The documents that no rule rejects, with their own columns.
+
+    Verdicts are written before rows are dropped.  A filter right above them would be pushed
+    below the measures and compute these anew for every use.
+    """
+    names = {c: f"column_{i}" for i, c in enumerate(docs.columns)}  # apart from the measures' names
+    path = new_run_dir(docs.sparkSession, "judged")
+    judge(docs.toDF(*names.values()), names[text]).write.parquet(path)
+    kept = docs.sparkSession.read.parquet(path).filter(F.col("rejected_by").isNull())
+    return kept.select(*[F.col(new).alias(old) for old, new in names.items()])
