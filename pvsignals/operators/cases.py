@@ -27,8 +27,8 @@ STATUS_RESURRECTED = "resurrected"
 STATUS_NEVER_SEEN = "never_seen"
 
 
-def sightings(demo: DataFrame) -> DataFrame:
-    """``(caseid, version_int, quarter, qkey, primaryid)`` for every staged report row.
+def sightings(demo: DataFrame, *extra: str) -> DataFrame:
+    """``(caseid, version_int, quarter, qkey, primaryid)`` and ``extra`` for every staged report row.
 
     ``version_int`` is the version read as a base-10 long (NULL as 0).  Under ANSI mode
     a version too long for a long fails the cast, and with it the merge, on purpose.
@@ -39,6 +39,7 @@ def sightings(demo: DataFrame) -> DataFrame:
         "quarter",
         quarter_key(F.col("quarter")).alias("qkey"),
         "primaryid",
+        *extra,
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pvsignals.functions.quarters import label_of, quarter_key
 from pvsignals.functions.stats import with_statistics
-from pvsignals.operators.cases import current_rows
+from pvsignals.operators.cases import current_rows, sightings
 from pvsignals.operators.names import MATCHED, drug_row_ids
 
 MIN_COUNT = 3
@@ -116,6 +116,36 @@ def top_signals(stats: DataFrame, n: int = TOP_OVERALL) -> DataFrame:
     )
 
 
+CASE_DETAILS = ("event_dt", "age", "age_cod", "sex", "occr_country")
+
+
+def case_series(
+    top: DataFrame, creactions: DataFrame, current: DataFrame, drugs: DataFrame, drug_map: DataFrame, demo: DataFrame
+) -> DataFrame:
+    """Every current case behind the top signals, with what a reviewer looks at first.
+
+    One row per signal of ``top`` and case that has its drug and its reaction.
+    ``primary_suspect`` tells whether the case names the drug as such, ``other_drugs`` counts
+    the case's further drug ids.  Patient details come from the case's winning sighting; where
+    repeated sightings differ, each takes its smallest value.  Cases meet their reactions
+    before the signals are joined, so a frequent drug is never multiplied by its signals.
+    """
+    rows = drug_row_ids(current_rows(current, drugs, ["prod_ai", "drugname", "role_cod"]), drug_map)
+    roles = rows.where(F.col("rxcui").isNotNull()).groupBy("caseid", "rxcui").agg(
+        F.coalesce(F.bool_or(F.col("role_cod") == "PS"), F.lit(False)).alias("primary_suspect")
+    )
+    per_case = roles.groupBy("caseid").agg((F.count(F.lit(1)) - 1).alias("other_drugs"))
+    version = sightings(demo.withColumn("row", F.struct(*CASE_DETAILS)), "row")
+    won = version.join(current, ["caseid", "version_int", "quarter", "primaryid"])
+    details = won.groupBy("caseid", "quarter", "primaryid").agg(*[F.min(f"row.{c}").alias(c) for c in CASE_DETAILS])
+    signals = top.select("rxcui", F.col("rank").alias("signal_rank"), "pt")
+    return (
+        roles.join(creactions, "caseid").join(signals, ["rxcui", "pt"])
+        .join(per_case, "caseid").join(details, "caseid")
+        .select("rxcui", "signal_rank", "pt", "caseid", "quarter", "primaryid", "primary_suspect", "other_drugs", *CASE_DETAILS)
+    )
+
+
 def matched_names(drug_map: DataFrame) -> DataFrame:
     """The smallest matched name key of every drug id of the map."""
     return drug_map.where(F.col("status") == MATCHED).groupBy("rxcui").agg(F.min("name_key").alias("display_name"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pvsignals.operators import signals as S
 from pvsignals.plans.cases import _SIGHTINGS, case_merge
 from pvsignals.plans.names import _KEYS, drug_map
-from pvsignals.plans.tables import read_table
+from pvsignals.plans.tables import new_run_dir, read_table
 from pvsignals.sinks.parquet import write_new
 
 
@@ -110,6 +110,17 @@ def top_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.top_signals(signal_run(spark, tables_dir).stats)
 
 
+def signal_case_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current report behind each drug's top signals, for case review."""
+    run = signal_run(spark, tables_dir)
+    root = new_run_dir(spark, "case-series")
+    run.drug_map = write_new(run.drug_map, f"{root}/drug_map")
+    run = run.materialized(root)
+    top = write_new(S.top_signals_per_drug(run.stats), f"{root}/top_signals")
+    drugs = read_table(spark, tables_dir, "drug_history")
+    return S.case_series(top, run.case_reactions, run.current, drugs, run.drug_map, read_table(spark, tables_dir, "demo_history"))
+
+
 def signal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row account of the signal run."""
     return signal_run(spark, tables_dir).summary()
@@ -166,6 +177,29 @@ SELECT rxcui, CAST(rank AS INTEGER) AS rank, pt, a, ror_ci_low FROM (
          row_number() OVER (PARTITION BY rxcui ORDER BY ror_ci_low DESC NULLS LAST, pt) AS rank FROM st)
 WHERE rank <= 20
 """
+SIGNAL_CASE_SERIES_SQL = _SIGNALS + """,
+top AS (
+  SELECT * FROM (SELECT rxcui, pt, row_number() OVER (PARTITION BY rxcui ORDER BY ror_ci_low DESC NULLS LAST, pt) AS rank FROM st)
+  WHERE rank <= 20
+),
+suspect AS (
+  SELECT DISTINCT c.caseid, m.rxcui FROM mapped m JOIN cur c ON c.quarter = m.quarter AND c.primaryid = m.primaryid
+  WHERE m.role_cod = 'PS' AND m.rxcui IS NOT NULL
+),
+details AS (
+  SELECT c.caseid, MIN(h.event_dt) AS event_dt, MIN(h.age) AS age, MIN(h.age_cod) AS age_cod, MIN(h.sex) AS sex,
+         MIN(h.occr_country) AS occr_country
+  FROM cur c JOIN demo_history h ON h.caseid = c.caseid AND COALESCE(CAST(h.caseversion AS BIGINT), 0) = c.version_int
+       AND h.quarter = c.quarter AND h.primaryid = c.primaryid
+  GROUP BY c.caseid
+)
+SELECT t.rxcui, CAST(t.rank AS INTEGER) AS signal_rank, t.pt, c.caseid, c.quarter, c.primaryid,
+       (t.rxcui, c.caseid) IN (SELECT (rxcui, caseid) FROM suspect) AS primary_suspect,
+       (SELECT COUNT(*) FROM cd o WHERE o.caseid = c.caseid AND o.rxcui <> t.rxcui) AS other_drugs,
+       x.event_dt, x.age, x.age_cod, x.sex, x.occr_country
+FROM top t JOIN cd ON cd.rxcui = t.rxcui JOIN cr ON cr.caseid = cd.caseid AND cr.pt = t.pt
+JOIN cur c ON c.caseid = cd.caseid JOIN details x ON x.caseid = c.caseid
+"""
 TOP_SIGNALS_SQL = _SIGNALS + """
 SELECT CAST(row_number() OVER (ORDER BY ror_ci_low DESC, rxcui, pt) AS INTEGER) AS rank, rxcui, pt, a, ror, ror_ci_low
 FROM st WHERE ror_ci_low IS NOT NULL ORDER BY ror_ci_low DESC, rxcui, pt LIMIT 25
