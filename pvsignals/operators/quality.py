@@ -163,18 +163,18 @@ def validate(parsed: DataFrame) -> DataFrame:
     )
 
 
-def surviving_reports(checked: DataFrame) -> DataFrame:
-    """Distinct ``(quarter, primaryid)`` of demo lines that passed every rule."""
+def surviving_reports(checked: DataFrame, within: str = "quarter") -> DataFrame:
+    """Distinct ``(within, primaryid)`` of demo lines that passed every rule."""
     demo = checked.where((F.col("table_name") == "demo") & (F.size("reasons") == 0))
-    return demo.select("quarter", "primaryid").where(F.col("primaryid").isNotNull()).distinct()
+    return demo.select(within, "primaryid").where(F.col("primaryid").isNotNull()).distinct()
 
 
-def split_orphans(checked: DataFrame) -> DataFrame:
+def split_orphans(checked: DataFrame, within: str = "quarter") -> DataFrame:
     """Adds ``orphan``: a rule-clean child line whose report has no surviving demo row in
-    the same quarter.  Ids compare as exact strings.  A quarter without any surviving
-    report makes all its clean children orphans."""
-    parents = surviving_reports(checked).withColumn("has_parent", F.lit(True))
-    joined = checked.join(parents, ["quarter", "primaryid"], "left")
+    the same quarter (or other column ``within``).  Ids compare as exact strings.  A quarter
+    without any surviving report makes all its clean children orphans."""
+    parents = surviving_reports(checked, within).withColumn("has_parent", F.lit(True))
+    joined = checked.join(parents, [within, "primaryid"], "left")
     orphan = (F.col("table_name") != "demo") & (F.size("reasons") == 0) & F.col("has_parent").isNull()
     return joined.withColumn("orphan", orphan).drop("has_parent")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pvsignals.operators import names as N
 from pvsignals.operators import quality as Q
 from pvsignals.operators.cases import CaseMerge
+from pvsignals.operators.landed import LandedLoad
 from pvsignals.operators.staging import ArchiveLoad, replace_quarters
 from pvsignals.plans.signals import SignalRun
 from pvsignals.plans.tables import new_run_dir, read_table
@@ -83,6 +84,13 @@ def load_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["report"])
 
 
+def load_landed_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load landed zip archives into staging and quarantine; returns a status and line counts
+    per archive and table.  A bad archive or file never stops the rest."""
+    landed, layouts = (read_table(spark, tables_dir, name) for name in ("landed_archives", "archive_layouts"))
+    return LandedLoad(spark, landed, layouts, new_run_dir(spark, "landed")).write()
+
+
 def _history(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """A staged history table under the staging schema (columns it lacks are NULL)."""
     cols = ["quarter", *staging_columns(table)]

@@ -58,17 +58,18 @@ def member_headers(spark: SparkSession, lines: DataFrame) -> DataFrame:
     )
 
 
-def judged_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
+def judged_lines(spark: SparkSession, lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Every data line of every table member with ``status`` and ``fields``.
 
     ``text`` is the line without one trailing CR (a CR inside is data).  A line is
     ``blank`` when ``text`` is empty or white space; ``parsed`` when its field count equals
     the header's, or, before 2012q4, exceeds it by one with an empty last field (the
-    optional trailing ``$``); otherwise ``field_count_mismatch``.
+    optional trailing ``$``); otherwise ``field_count_mismatch``.  ``heads`` replaces the
+    member headers read from the lines.
     """
     # One row per member: bounded by the number of archives, safe to broadcast.  The inner
     # join also keeps only lines of data-table members.
-    heads = F.broadcast(member_headers(spark, lines))
+    heads = F.broadcast(member_headers(spark, lines) if heads is None else heads)
     data = lines.where(F.col("line_no") != HEADER_LINE).join(heads, ["quarter", "member"])
     text = drop_trailing_cr(F.col("line"))
     data = data.withColumn("text", text)
