@@ -65,14 +65,13 @@ def text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without later copies of a text, with all their columns.
 
-    Ids of dropped rows are joined back; when a dropped id also has a row with another text,
-    the digest in the join key keeps that row.
+    Ids of dropped rows are joined back.  Only where ids repeat is the digest part of the join
+    key, since a dropped id may then also have a row with another text.
     """
-    groups = text_groups(docs, id_col, text_col)
-    gone = groups.filter(~F.col("kept")).select(F.col(id_col).alias("_id"), F.unhex("text_sha256").alias("_digest")).distinct()
-    digest = F.unhex(F.sha2(squeeze_spaces(F.col(text_col)), 256))
-    left = docs.join(gone, F.col(id_col).eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left_anti")
-    repeats = docs.groupBy(id_col).count().filter("count > 1")
-    if repeats.isEmpty():
-        return left
-    return left.withColumn("_digest", digest).dropDuplicates([id_col, "_digest"]).drop("_digest")
+    gone = text_groups(docs, id_col, text_col).filter(~F.col("kept")).select(F.col(id_col).alias("_id"), F.unhex("text_sha256").alias("_digest")).distinct()
+    same_id = F.col(id_col).eqNullSafe(F.col("_id"))
+    if docs.groupBy(id_col).count().filter("count > 1").isEmpty():
+        return docs.join(gone.select("_id"), same_id, "left_anti")
+    marked = docs.withColumn("_text_digest", F.unhex(F.sha2(squeeze_spaces(F.col(text_col)), 256)))
+    left = marked.join(gone, same_id & (F.col("_text_digest") == F.col("_digest")), "left_anti")
+    return left.dropDuplicates([id_col, "_text_digest"]).drop("_text_digest")
