@@ -3,10 +3,11 @@
 A credential often comes in parts: an identifier, a secret and an endpoint.  Assignments to
 words like ``password``, long hexadecimal runs and ``AKIA`` identifiers are reported
 wherever they stand.  A user name, an opaque mixed string or a URL proves nothing alone; it
-is reported when a complementary part starts within ``scope`` characters of it.  That is an
-interval join of parts within a document.  Positions are cut into cells as wide as the
-scope, each cell keeps only its first and last position per role, and a weak part looks at
-its own cell and the two beside it, so a text with many parts never pairs them all.
+is reported when at most ``scope`` characters lie between it and a complementary part, however
+long either is.  That is an interval join of parts within a document.  It takes one pass in
+order of position: of the parts that start before a weak part's end plus the scope, the
+greatest end tells whether one reaches close enough, so a text with many parts never pairs
+them all.
 
 Spans count code points from 0, with the end excluded.  Defined results: a missing or empty
 text has no spans; rows repeated in the input are reported once each; an empty table gives an
@@ -86,21 +87,22 @@ def place_parts(found: DataFrame) -> DataFrame:
 
 
 def link_parts(parts: DataFrame, scope: int = 200) -> DataFrame:
-    """The certain parts, and the weak ones with a complementary part within ``scope``."""
-    cell = F.floor(F.col("start") / scope)
-    cells = parts.groupBy("row", F.col("role").alias("other"), cell.alias("cell")).agg(F.min("start").alias("first"), F.max("start").alias("last"))
-    others = F.create_map(*[x for r, c in COMPLEMENTS.items() for x in (F.lit(r), F.array(*map(F.lit, c)))])
-    near = (
-        parts.filter("weak")
-        .withColumn("other", F.explode(others[F.col("role")]))
-        .withColumn("cell", F.explode(F.sequence(cell - 1, cell + 1)))
-        .alias("w")
-        .join(cells.alias("c"), ["row", "other", "cell"])
-        .filter((F.col("c.last") >= F.col("w.start") - scope) & (F.col("c.first") <= F.col("w.start") + scope))
+    """The certain parts, and the weak ones with at most ``scope`` characters between them and a complementary part."""
+    starts = F.struct(F.col("start").alias("at"), F.lit(False).alias("asks"))
+    asks = F.struct((F.col("end") + scope).alias("at"), F.lit(True).alias("asks"))
+    upto = W.partitionBy("row").orderBy("at").rangeBetween(W.unboundedPreceding, W.currentRow)
+    reach = {role: F.max(F.when(F.col("role") == role, F.col("end"))).over(upto).alias(f"{role}_end") for role in COMPLEMENTS}
+    near = F.lit(False)
+    for role, others in COMPLEMENTS.items():
+        for other in others:
+            near |= (F.col("role") == role) & (F.col(f"{other}_end") >= F.col("start") - scope)
+    return (
+        parts.select("*", F.explode(F.when(F.col("weak"), F.array(starts, asks)).otherwise(F.array(starts))).alias("moment"))
+        .select("row", "kind", "order", "role", "weak", "start", "end", "moment.*")
+        .select("*", *reach.values())
+        .filter(F.when(F.col("asks"), near).otherwise(~F.col("weak")))
         .select("row", "kind", "order", "start", "end")
-        .distinct()
     )
-    return parts.filter(~F.col("weak")).select("row", "kind", "order", "start", "end").unionByName(near)
 
 
 def _joined(spans: Column) -> Column:
