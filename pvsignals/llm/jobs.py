@@ -65,7 +65,7 @@ def score_target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more every document resembles the trusted good ones than the whole corpus."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     good = read_table(spark, tables_dir, "labels").filter("quality = 1 AND toxic = 0").select("doc_id").distinct()
-    return lm_score.score(docs, docs.join(good, "doc_id", "left_semi"), docs)
+    return lm_score.score_within(docs, good)
 
 
 def format_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
