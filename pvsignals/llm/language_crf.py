@@ -27,34 +27,49 @@ from pyspark.sql import functions as F
 WINDOW = 128
 SAMPLE_TEXTS = 250  # per language, at most about that many
 BUCKETS = 1 << 16
-WIDTH = 24  # bytes of a word that its n-grams look at: its first and last half of them
+WIDTH = 24  # bytes of a piece; longer words, and texts without spaces, have several
+PIECES = 20_000  # whose weights are looked up at once
 LEXICON_WORDS = 2000  # per language
 NOTHING = "und"
 
 
-def _letters(words: list[str]) -> np.ndarray:
-    """One row of bytes per word, after a start mark, padded with zeros."""
-    half = WIDTH // 2
-    encoded = [w.encode("utf-8") for w in words]
-    short = [b"\x01" + (w if len(w) < WIDTH else w[:half] + w[-half + 1 :]) for w in encoded]
-    return np.array(short, dtype=f"S{WIDTH + 2}").view(np.uint8).reshape(len(words), WIDTH + 2)
+def pieces(words: list[str]) -> tuple[list[bytes], np.ndarray]:
+    """The bytes of all words after a start mark, cut into pieces, and the place of each word's first piece.
 
-
-def features(words: list[str]) -> np.ndarray:
-    """Buckets of each word's 1-, 2- and 3-grams, which include its affixes, and of its suffixes."""
-    b = _letters(words).astype(np.int64)
+    A further piece begins with the two bytes before it, so that no n-gram is cut.
+    """
+    cut, starts = [], []
+    for word in words:
+        letters = b"\x01" + word.encode("utf-8")
+        starts.append(len(cut))
+        cut.append(letters[:WIDTH])
+        cut += [letters[i - 2 : i + WIDTH] for i in range(WIDTH, len(letters), WIDTH)]
+    return cut, np.array(starts, np.int64)
+
+
+def features(cut: list[bytes], first: np.ndarray, final: np.ndarray) -> np.ndarray:
+    """Buckets of each piece's 1-, 2- and 3-grams, which include a word's affixes, and of the suffixes of final pieces."""
+    b = np.array(cut, dtype=f"S{WIDTH + 2}").view(np.uint8).reshape(len(cut), WIDTH + 2).astype(np.int64)
     last = (b > 0).sum(axis=1)
-    rows = np.arange(len(words))
+    rows = np.arange(len(cut))
     grams = [b, b[:, :-1] * 257 + b[:, 1:] + 7919, (b[:, :-2] * 257 + b[:, 1:-1]) * 257 + b[:, 2:] + 104729]
-    suffixes, tail = [], np.zeros(len(words), np.int64)
+    suffixes, tail = [], np.zeros(len(cut), np.int64)
     for k in range(1, 4):
         tail = tail * 257 + b[rows, np.maximum(last - k, 0)]
-        suffixes.append(tail[:, None] + k * 15485863)
+        suffixes.append(np.where(final, tail + k * 15485863, 0)[:, None])
     inside = [np.where(g_start > 0, g, 0) for g, g_start in zip(grams, (b, b[:, 1:], b[:, 2:]))]
+    inside[0][~first, :2] = inside[1][~first, :1] = 0  # counted in the piece before
     mixed = np.hstack([*inside, *suffixes])
     return np.where(mixed == 0, 0, 1 + (mixed * 2654435761 % 4294967291) % (BUCKETS - 1))
 
 
+def _ends(n: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each of ``n`` pieces is the first and the final one of its word."""
+    first = np.zeros(n, bool)
+    first[starts] = True
+    return first, np.roll(first, -1)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Weights per feature bucket, per word-list hit and per transition."""
@@ -70,7 +85,11 @@ class LanguageModel:
         return np.array([self.lexicon.get(w, none) for w in words]).reshape(len(words), -1)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        return self.weights[features(words)].sum(axis=1) + self.listed(words) * self.lexicon_weight
+        cut, starts = pieces(words)
+        first, final = _ends(len(cut), starts)
+        blocks = [slice(i, i + PIECES) for i in range(0, len(cut), PIECES)]
+        sums = np.concatenate([self.weights[features(cut[x], first[x], final[x])].sum(axis=1) for x in blocks])
+        return np.add.reduceat(sums, starts, axis=0) + self.listed(words) * self.lexicon_weight
 
 
 def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,16 +140,19 @@ def fit(texts: list[str], languages: list[str], steps: int = 40, chains: int = 3
     gold = np.eye(len(names))[np.array(labels)]
     switches = np.einsum("nti,ntj->ij", gold[:, :-1], gold[:, 1:])
     distinct, place = np.unique(np.array(words, dtype=object), return_inverse=True)
-    grams = features(list(distinct))
+    cut, starts = pieces(list(distinct))
+    first, final = _ends(len(cut), starts)
+    grams, owner = features(cut, first, final), np.cumsum(first) - 1
     model = LanguageModel(names, np.zeros((BUCKETS, len(names))), lexicon, np.zeros(len(names)), np.zeros((len(names), len(names))))
     listed = model.listed(list(distinct))
     sums = [np.zeros_like(model.weights), np.zeros_like(model.lexicon_weight), np.zeros_like(model.transitions)]
     for _ in range(steps):
-        scores = model.weights[grams].sum(axis=1) + listed * model.lexicon_weight
+        sums_of_pieces = np.concatenate([model.weights[grams[i : i + PIECES]].sum(axis=1) for i in range(0, len(grams), PIECES)])
+        scores = np.add.reduceat(sums_of_pieces, starts, axis=0) + listed * model.lexicon_weight
         chance, pairs = marginals(scores[place].reshape(chains, length, -1), model.transitions)
         off = (gold - chance).reshape(-1, len(names))
         per_word = np.stack([np.bincount(place, off[:, i], len(distinct)) for i in range(len(names))], axis=1)
-        spread = np.stack([np.bincount(grams.ravel(), np.repeat(per_word[:, i], grams.shape[1]), BUCKETS) for i in range(len(names))], axis=1)
+        spread = np.stack([np.bincount(grams.ravel(), np.repeat(per_word[owner, i], grams.shape[1]), BUCKETS) for i in range(len(names))], axis=1)
         spread[0] = 0.0  # the bucket of padding
         for parameter, gradient, total in zip(
             (model.weights, model.lexicon_weight, model.transitions), (spread, (per_word * listed).sum(axis=0), switches - pairs), sums
