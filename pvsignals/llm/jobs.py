@@ -7,11 +7,25 @@ otherwise.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvsignals.llm import bpe, chat_format, exact_dedup, language_crf, lm_score, mixing, near_dedup, pu_quality, quality_rules, secret_scan
+from pvsignals.llm import (
+    bpe,
+    chat_format,
+    divergence,
+    exact_dedup,
+    language_crf,
+    lm_score,
+    merkle,
+    mixing,
+    near_dedup,
+    pu_quality,
+    quality_rules,
+    secret_scan,
+)
 from pvsignals.plans.tables import new_run_dir, read_table
 
 
@@ -102,3 +116,23 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenizer_path() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's hash and proof in a tree over the table, and whether a copy in hand still fits the root.
+
+    To show what the check finds, the copy of each third document has its capital letters lowered.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    altered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    copy = merkle.leaf_hash([altered if c == "text" else c for c in merkle.COLUMNS])
+    proven = merkle.manifest(docs, claimed=F.when(fold("doc_id", 3) == 0, copy))
+    siblings = F.array_join(F.zip_with("before", "after", lambda left, right: F.concat(left, right)), "")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), merkle.fold("claimed").alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return divergence.compare_sources(read_table(spark, tables_dir, "documents"))
