@@ -22,6 +22,7 @@ from pvsignals.llm import (
     merkle,
     mixing,
     near_dedup,
+    passages,
     pu_quality,
     quality_rules,
     secret_scan,
@@ -136,3 +137,9 @@ def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the words that mark each source."""
     return divergence.compare_sources(read_table(spark, tables_dir, "documents"))
+
+
+def remove_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and the digest of what remains."""
+    cleaned = passages.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
