@@ -39,6 +39,7 @@ KEY_REGIONS = 10_000  # but keys with fewer regions never are
 PART_BYTES = 16_000_000
 SLICE = 1_000_000
 RANGE_BYTES = 8_000_000  # of input for each range of keys
+LEVEL = 6  # of compression; regions are most of what is moved
 BLOCK_BYTES = 400_000  # small enough for the processor to keep at hand
 NO_ID = 2**63 - 1
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
@@ -120,7 +121,7 @@ def _pack(numbers: np.ndarray) -> bytes:
     """Numbers, compressed byte by byte: first all lowest bytes, then the next."""
     width = numbers.dtype.itemsize
     planes = np.ascontiguousarray(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, width).T)
-    return len(planes.ravel()).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    return planes.size.to_bytes(8, "little") + pa.Codec("zstd", compression_level=LEVEL).compress(planes, asbytes=True)
 
 
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
