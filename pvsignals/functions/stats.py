@@ -16,8 +16,8 @@ Z95 = 1.959963984540054
 DECIMALS = 6
 
 
-def _d(name: str) -> Column:
-    return F.col(name).cast("double")
+def _d(cell: str | Column) -> Column:
+    return (F.col(cell) if isinstance(cell, str) else cell).cast("double")
 
 
 def _interval(point: Column, se: Column, defined: Column) -> tuple[Column, Column, Column]:

@@ -1,34 +1,41 @@
 """Nearest-profile search by cosine distance, exact and approximate.
 
-Requests are few next to profiles.  Their number is counted first and a batch larger than
-``MAX_REQUESTS_PER_PASS`` is cut into slices; each slice's query vectors are shipped to
-the executors once (a broadcast of checked size).  Profiles are then scanned in Arrow
-batches: every task scores its batch against the slice with one matrix product and keeps,
-per request, only its ``k`` best rows (ties at the boundary included).  No request-profile
-pair is ever a row; only per-task top-k rows reach the final ranking, which is bounded by
-``k`` times the number of tasks per request.
-
-The approximate search hashes vectors with seeded random hyperplanes into bands of sign
-bits and scores only the profiles that share a band bucket with the request; the returned
-distances are exact.
+Requests and profiles are both tables of vectors, and either may be large.  They meet in
+places: every place takes a bounded number of requests and of profiles, scores them with
+matrix products and keeps, per request, its ``k`` best profiles (ties at the boundary
+included).  Those short lists are merged at the end.  No request-profile pair is ever a row,
+and no vectors pass through the driver.
+
+The exact search deals profiles out evenly and sends every request to all of them.  The
+approximate search uses a stored index: profiles lie in cells around centres that were fitted
+on a sample, and a request visits only the cells nearest to it.  How many it visits is measured
+on the sample when the index is built, so that the wanted recall is reached; vectors without
+any structure need most cells.  Returned distances are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pvsignals.functions.embedding import stub_embedding
 
-MAX_REQUESTS_PER_PASS = 20_000
+REQUESTS_PER_PLACE = 10_000
+PROFILES_PER_PLACE = 20_000
 REQUEST_BLOCK = 256
 RESULT_COLUMNS = ["request_id", "rank", "rxcui", "cutoff_quarter", "display_name", "distance"]
 PARTIAL_SCHEMA = "request_id long, k int, rxcui long, cutoff_quarter string, display_name string, distance double"
 
+SAMPLE = 20_000  # vectors that the driver fits the centres on
+MAX_CELLS = 1_024
+ROUNDS = 8
+RECALL = 0.97  # of the nearest NEIGHBOURS in the sample; a search promises 0.9
+NEIGHBOURS = 10
+
 
 def request_vectors(requests: DataFrame, model: str, embed=None) -> DataFrame:
     """Requests for ``model`` with their query vector ``q`` (double precision)."""
@@ -38,29 +45,18 @@ def request_vectors(requests: DataFrame, model: str, embed=None) -> DataFrame:
 
 def candidate_profiles(profiles: DataFrame, model: str) -> DataFrame:
     """Distinct stored profiles embedded by ``model``, with their lower-cased text."""
-    cands = profiles.dropDuplicates(["cutoff_quarter", "rxcui"]).where(
-        (F.col("model") == model) & F.col("embedding").isNotNull()
-    )
-    return cands.select(
+    embedded = profiles.where((F.col("model") == model) & F.col("embedding").isNotNull())
+    return embedded.dropDuplicates(["cutoff_quarter", "rxcui"]).select(
         "cutoff_quarter", "rxcui", "display_name", F.lower("profile_text").alias("text_lc"), "embedding"
     )
 
 
-def _slices(requests: DataFrame) -> list[DataFrame]:
-    """Requests cut into slices of at most ``MAX_REQUESTS_PER_PASS`` (one counting action)."""
-    n = requests.count()
-    parts = max(1, -(-n // MAX_REQUESTS_PER_PASS))
-    if parts == 1:
-        return [requests]
-    bucket = F.pmod(F.xxhash64("request_id"), F.lit(parts))
-    return [requests.where(bucket == i) for i in range(parts)]
+def _parts(rows: int, most: int) -> int:
+    return max(1, -(-rows // most))
 
 
-def _signatures(vectors: np.ndarray, bands: int, bits: int, seed: int) -> np.ndarray:
-    """Band buckets (rows x bands) from the signs of seeded random projections."""
-    planes = np.random.default_rng(seed + vectors.shape[1]).standard_normal((bands * bits, vectors.shape[1]))
-    signs = (vectors @ planes.T >= 0).reshape(len(vectors), bands, bits)
-    return (signs * (1 << np.arange(bits))).sum(axis=2)
+def _vectors(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
 def _best_rows(dist: np.ndarray, k: int) -> np.ndarray:
@@ -74,125 +70,42 @@ def _best_rows(dist: np.ndarray, k: int) -> np.ndarray:
     return ok[dist[ok] <= kth]
 
 
-def _frame(ids, ks, batch, rows, reqs, dist) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "request_id": ids[reqs],
-            "k": ks[reqs].astype(np.int32),
-            "rxcui": batch["rxcui"].to_numpy()[rows],
-            "cutoff_quarter": batch["cutoff_quarter"].to_numpy()[rows],
-            "display_name": batch["display_name"].to_numpy()[rows],
-            "distance": dist,
-        }
-    )
+def _score(requests: pa.Table, profiles: pa.Table) -> pa.Table:
+    """The best profiles of one place for each of its requests."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if requests.num_rows and profiles.num_rows:
+        queries, vectors = _vectors(requests["q"]), _vectors(profiles["embedding"])
+        queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+        lengths = np.linalg.norm(vectors, axis=1)
+        ks, phrases = requests["k"].to_numpy(), requests["phrase"].to_pylist()
+        for start in range(0, len(queries), REQUEST_BLOCK):
+            dist = 1.0 - (queries[start : start + REQUEST_BLOCK] @ vectors.T) / lengths
+            for j, row in enumerate(dist, start):
+                if phrases[j] is not None:
+                    row[~pc.match_substring(profiles["text_lc"], phrases[j]).to_numpy()] = np.inf
+                best = _best_rows(row, int(ks[j]))
+                found.append((np.full(len(best), j), best, row[best]))
+    who, which, dist = (np.concatenate(x) for x in zip(*found))
+    columns = [requests[c].take(pa.array(who)) for c in ("request_id", "k")] + [profiles[c].take(pa.array(which)) for c in ("rxcui", "cutoff_quarter", "display_name")]
+    return pa.table([*columns, pa.array(dist)], ["request_id", "k", "rxcui", "cutoff_quarter", "display_name", "distance"])
+
+
+def _search(requests: DataFrame, profiles: DataFrame, crowds: int) -> DataFrame:
+    """The ``k`` best profiles of each request, which meets all profiles in one of its ``parts``.
+
+    Requests are dealt into ``crowds``, and a profile stands in its part once for each crowd.
+    """
+    crowd = F.pmod(F.xxhash64("request_id"), F.lit(crowds))
+    asked = requests.select("request_id", "k", "q", "phrase", F.explode("parts").alias("part"), crowd.alias("crowd"))
+    held = profiles.withColumn("crowd", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(crowds - 1).cast("long"))))
+    place = ["part", "crowd"]
+    partial = asked.groupBy(*place).cogroup(held.groupBy(*place)).applyInArrow(_score, PARTIAL_SCHEMA)
+    best = Window.partitionBy("request_id").orderBy("distance", "rxcui", "cutoff_quarter")
+    return partial.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= F.col("k")).select(*RESULT_COLUMNS)
 
 
-def _exact_scorer(ids, ks, queries, phrases):
-    """Per-task kernel: score each batch of profiles against every request of the slice
-    (one matrix product per block of requests) and keep each request's best rows."""
-    qn = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
-            emb = np.stack([np.asarray(v, dtype=np.float64) for v in batch["embedding"]])
-            e_norm = np.linalg.norm(emb, axis=1)
-            texts = batch["text_lc"]
-            out = []
-            for start in range(0, len(ids), REQUEST_BLOCK):
-                stop = min(start + REQUEST_BLOCK, len(ids))
-                dist = 1.0 - (emb @ qn[start:stop].T) / e_norm[:, None]
-                for j in range(start, stop):
-                    d = dist[:, j - start].copy()
-                    if phrases is not None:
-                        d[~texts.str.contains(phrases[j], regex=False).to_numpy()] = np.inf
-                    rows = _best_rows(d, int(ks[j]))
-                    if len(rows):
-                        out.append(_frame(ids, ks, batch, rows, np.full(len(rows), j), d[rows]))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    return run
-
-
-def _bucket_scorer(ids, ks, queries, lsh):
-    """Per-task kernel for the approximate search: only profile-request pairs that share a
-    band bucket are scored, so the work follows the collisions, not all pairs."""
-    bands = lsh[0]
-    qn = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-    q_sig = _signatures(queries, *lsh)
-    index = []
-    for b in range(bands):
-        by_bucket: dict[int, list[int]] = {}
-        for j, v in enumerate(q_sig[:, b]):
-            by_bucket.setdefault(int(v), []).append(j)
-        index.append({v: np.array(js) for v, js in by_bucket.items()})
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
-            emb = np.stack([np.asarray(v, dtype=np.float64) for v in batch["embedding"]])
-            e_norm = np.linalg.norm(emb, axis=1)
-            e_sig = _signatures(emb, *lsh)
-            rows_l, reqs_l = [], []
-            for b in range(bands):
-                for v in np.unique(e_sig[:, b]):
-                    reqs = index[b].get(int(v))
-                    if reqs is None:
-                        continue
-                    rows = np.flatnonzero(e_sig[:, b] == v)
-                    rows_l.append(np.repeat(rows, len(reqs)))
-                    reqs_l.append(np.tile(reqs, len(rows)))
-            if not rows_l:
-                continue
-            pair = np.unique(np.concatenate(rows_l) * len(ids) + np.concatenate(reqs_l))
-            rows, reqs = pair // len(ids), pair % len(ids)
-            dist = 1.0 - np.einsum("ij,ij->i", emb[rows], qn[reqs]) / e_norm[rows]
-            order = np.lexsort((dist, reqs))
-            rows, reqs, dist = rows[order], reqs[order], dist[order]
-            keep = np.zeros(len(order), dtype=bool)
-            starts = np.flatnonzero(np.r_[True, reqs[1:] != reqs[:-1]])
-            ends = np.r_[starts[1:], len(reqs)]
-            for s0, e0 in zip(starts, ends):
-                k = int(ks[reqs[s0]])
-                if k <= 0:
-                    continue
-                kth = dist[min(s0 + k, e0) - 1]
-                keep[s0:e0] = dist[s0:e0] <= kth
-            if keep.any():
-                yield _frame(ids, ks, batch, rows[keep], reqs[keep], dist[keep])
-
-    return run
-
-
-def _search(requests: DataFrame, candidates: DataFrame, must_contain: bool, lsh) -> DataFrame:
-    if must_contain:
-        requests = requests.where(F.col("must_contain").isNotNull())
-    out = None
-    for part in _slices(requests):
-        # A slice holds at most MAX_REQUESTS_PER_PASS query vectors: its size is checked.
-        rows = part.select("request_id", "k", "q", F.lower("must_contain").alias("phrase")).collect()
-        if not rows:
-            continue
-        ids = np.array([r["request_id"] for r in rows], dtype=np.int64)
-        ks = np.array([r["k"] for r in rows], dtype=np.int64)
-        queries = np.array([r["q"] for r in rows], dtype=np.float64)
-        phrases = [r["phrase"] for r in rows] if must_contain else None
-        kernel = _bucket_scorer(ids, ks, queries, lsh) if lsh else _exact_scorer(ids, ks, queries, phrases)
-        partial = candidates.mapInPandas(kernel, PARTIAL_SCHEMA)
-        w = Window.partitionBy("request_id").orderBy("distance", "rxcui", "cutoff_quarter")
-        top = (
-            partial.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= F.col("k"))
-            .select(*RESULT_COLUMNS)
-        )
-        out = top if out is None else out.unionByName(top)
-    if out is None:
-        spark = candidates.sparkSession
-        return spark.createDataFrame([], PARTIAL_SCHEMA).withColumn("rank", F.lit(0)).select(*RESULT_COLUMNS)
-    return out
+def _profile_part(parts: Column | int) -> Column:
+    return F.pmod(F.xxhash64("cutoff_quarter", "rxcui"), parts if isinstance(parts, Column) else F.lit(parts))
 
 
 def exact_search(requests: DataFrame, candidates: DataFrame, must_contain: bool = False) -> DataFrame:
@@ -201,13 +114,88 @@ def exact_search(requests: DataFrame, candidates: DataFrame, must_contain: bool
     With ``must_contain``, a candidate qualifies only if its lower-cased text contains the
     request's lower-cased phrase as a literal substring; the filter precedes the ranking.
     """
-    return _search(requests, candidates, must_contain, None)
-
-
-def approx_search(
-    requests: DataFrame, candidates: DataFrame, bands: int = 12, bits: int = 2, seed: int = 17
-) -> DataFrame:
-    """Approximate ``k`` nearest profiles: only profiles sharing a random-hyperplane band
-    bucket with the request are scored; returned distances are exact.  More bands raise
-    recall; more bits per band cut the candidates.  A fixed seed gives the same rows."""
-    return _search(requests, candidates, False, (bands, bits, seed))
+    if must_contain:
+        requests = requests.where(F.col("must_contain").isNotNull()).withColumn("phrase", F.lower("must_contain"))
+    else:
+        requests, candidates = requests.withColumn("phrase", F.lit(None).cast("string")), candidates.drop("text_lc")
+    parts = _parts(candidates.count(), PROFILES_PER_PLACE)
+    everywhere = F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))
+    return _search(requests.withColumn("parts", everywhere), candidates.withColumn("part", _profile_part(parts)), _parts(requests.count(), REQUESTS_PER_PLACE))
+
+
+def _fit_centres(sample: np.ndarray, cells: int, seed: int) -> np.ndarray:
+    """Unit centres of the sample's unit vectors, by spherical k-means."""
+    centres = sample[np.random.default_rng(seed).choice(len(sample), cells, replace=False)]
+    for _ in range(ROUNDS):
+        cell = np.argmax(sample @ centres.T, axis=1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, cell, sample)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(lengths > 0, sums / np.maximum(lengths, 1e-12), centres)
+    return centres
+
+
+def _visits_needed(sample: np.ndarray, centres: np.ndarray, queries: int = 500) -> int:
+    """How many cells a request must visit to find RECALL of its nearest neighbours in the sample."""
+    asked = sample[:queries]
+    near = asked @ sample.T
+    near[np.arange(len(asked)), np.arange(len(asked))] = -np.inf  # a vector isn't its own neighbour
+    best = np.argsort(-near, axis=1)[:, : max(min(NEIGHBOURS, len(sample) - 1), 1)]
+    place = np.argsort(np.argsort(-(asked @ centres.T), axis=1), axis=1)
+    cell = np.argmax(sample @ centres.T, axis=1)
+    visits = np.sort(np.take_along_axis(place, cell[best], axis=1).ravel()) + 1
+    return int(visits[min(int(np.ceil(RECALL * len(visits))), len(visits)) - 1])
+
+
+def build_index(candidates: DataFrame, path: str, seed: int = 17) -> None:
+    """Write an index of all candidates to a new folder.
+
+    ``cells`` has one row per cell: its centre, the number of parts that hold it, and how many
+    cells a request visits.  ``profiles`` has every candidate with its cell and part.
+    """
+    spark = candidates.sparkSession
+    first = candidates.select("embedding").orderBy(F.xxhash64("rxcui", "cutoff_quarter"), "rxcui", "cutoff_quarter").limit(SAMPLE)
+    rows = first.toArrow()
+    kind = "cell int, centre array<double>, parts long, visits int"
+    if not rows.num_rows:
+        spark.createDataFrame([], kind).write.parquet(f"{path}/cells")
+        candidates.withColumns({"cell": F.lit(0), "part": F.lit(0).cast("long")}).write.parquet(f"{path}/profiles")
+        return
+    sample = _vectors(rows["embedding"])
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    cells = int(min(MAX_CELLS, max(1, candidates.count() ** 0.5), len(sample)))
+    centres = _fit_centres(sample, cells, seed)
+    visits = _visits_needed(sample, centres)
+
+    def nearest(vectors: pd.Series) -> pd.Series:
+        return pd.Series(np.argmax(np.stack(vectors).astype(np.float64) @ centres.T, axis=1).astype(np.int32))
+
+    placed = candidates.withColumn("cell", F.pandas_udf(nearest, "int")("embedding"))
+    placed.write.parquet(f"{path}/placed")
+    placed = spark.read.parquet(f"{path}/placed")
+    sizes = {r["cell"]: r["count"] for r in placed.groupBy("cell").count().collect()}  # MAX_CELLS rows at most
+    index = [(i, centre.tolist(), _parts(sizes.get(i, 0), PROFILES_PER_PLACE), visits) for i, centre in enumerate(centres)]
+    table = spark.createDataFrame(index, kind)
+    table.write.parquet(f"{path}/cells")
+    numbered = placed.join(F.broadcast(table.select("cell", "parts")), "cell").withColumn("part", _profile_part(F.col("parts"))).drop("parts")
+    numbered.write.parquet(f"{path}/profiles")
+
+
+def approx_search(requests: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    """Approximate ``k`` nearest profiles of the index at ``path``, with exact distances.
+
+    The same index gives the same rows on every run.
+    """
+    cells = spark.read.parquet(f"{path}/cells").orderBy("cell").collect()  # MAX_CELLS rows at most
+    profiles = spark.read.parquet(f"{path}/profiles").drop("text_lc")
+    centres = np.array([c["centre"] for c in cells])
+    parts, visits = [c["parts"] for c in cells], cells[0]["visits"] if cells else 0
+
+    def visited(vectors: pd.Series) -> pd.Series:
+        order = np.argsort(-(np.stack(vectors) @ centres.T), axis=1, kind="stable")[:, :visits]
+        return pd.Series([[int(c) << 32 | p for c in row for p in range(parts[c])] for row in order])
+
+    where = F.pandas_udf(visited, "array<long>")("q") if cells else F.array().cast("array<long>")
+    asked = requests.withColumn("parts", where).withColumn("phrase", F.lit(None).cast("string"))
+    held = profiles.withColumn("part", F.shiftleft(F.col("cell").cast("long"), 32) + F.col("part")).drop("cell")
+    return _search(asked, held, _parts(requests.count(), REQUESTS_PER_PLACE))

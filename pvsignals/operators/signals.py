@@ -146,6 +146,19 @@ def case_series(
     )
 
 
+def case_outcomes(current: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Distinct ``(caseid, outc_cod)`` of the current cases."""
+    rows = current_rows(current, outcomes.where(F.col("outc_cod").isNotNull()), ["outc_cod"])
+    return rows.select("caseid", "outc_cod").distinct()
+
+
+def outcome_shares(cdrugs: DataFrame, coutcomes: DataFrame) -> DataFrame:
+    """How many of each drug's cases report each outcome; cases without any outcome count as the drug's, too."""
+    totals = cdrugs.groupBy("rxcui").agg(F.count(F.lit(1)).alias("drug_cases"))
+    both = cdrugs.join(coutcomes, "caseid").groupBy("rxcui", "outc_cod").agg(F.count(F.lit(1)).alias("cases"))
+    return both.join(totals, "rxcui").select("rxcui", "outc_cod", "cases", "drug_cases", (F.col("cases") / F.col("drug_cases")).alias("share"))
+
+
 def matched_names(drug_map: DataFrame) -> DataFrame:
     """The smallest matched name key of every drug id of the map."""
     return drug_map.where(F.col("status") == MATCHED).groupBy("rxcui").agg(F.min("name_key").alias("display_name"))

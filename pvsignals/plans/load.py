@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from pvsignals.operators import names as N
 from pvsignals.operators import quality as Q
+from pvsignals.operators import signals as S
 from pvsignals.operators.cases import CaseMerge
 from pvsignals.operators.landed import LandedLoad
 from pvsignals.operators.staging import ArchiveLoad, replace_quarters
 from pvsignals.plans.signals import SignalRun
 from pvsignals.plans.tables import new_run_dir, read_table
 from pvsignals.sinks.parquet import CODE_VERSION, append_new_keys, config_hash, lineage, one_row_stats, write_new
+from pvsignals.sources import lines as L
 from pvsignals.sources.layouts import staging_columns
 
 HISTORY = {"demo": "demo_history", "drug": "drug_history", "reac": "reac_history"}
@@ -91,6 +93,20 @@ def load_landed_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LandedLoad(spark, landed, layouts, new_run_dir(spark, "landed")).write()
 
 
+def drug_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From landed zips to an answer: how often each drug's current cases report each outcome."""
+    landed, layouts, known, vocabulary = (
+        read_table(spark, tables_dir, name) for name in ("landed_archives", "archive_layouts", "drug_map_cache", "name_vocabulary")
+    )
+    root = new_run_dir(spark, "outcomes")
+    load = LandedLoad(spark, landed, layouts, root)
+    demo, drugs, outcomes = (write_new(load.staged(t), f"{root}/stg_{t}", "quarter") for t in ("demo", "drug", "outc"))
+    current = write_new(CaseMerge(demo, L.deletion_ids(load.deletion_lines)).current, f"{root}/current_cases")
+    names = map_names(spark, N.distinct_name_keys(drugs), known, vocabulary, f"{root}/drug_map")
+    cdrugs = write_new(S.case_drugs(S.case_drug_rows(current, drugs, names)), f"{root}/case_drugs")
+    return S.outcome_shares(cdrugs, S.case_outcomes(current, outcomes))
+
+
 def _history(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """A staged history table under the staging schema (columns it lacks are NULL)."""
     cols = ["quarter", *staging_columns(table)]

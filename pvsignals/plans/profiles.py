@@ -73,9 +73,11 @@ def profile_search_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_profile_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate nearest profiles per request from random-hyperplane buckets."""
+    """Approximate nearest profiles per request from the cells of a stored index."""
     reqs, cands = _search_inputs(spark, tables_dir)
-    return X.approx_search(reqs, cands)
+    path = new_run_dir(spark, "profile-index")
+    X.build_index(cands, path)
+    return X.approx_search(reqs, spark, path)
 
 
 class HashedWordEncoder:

@@ -8,9 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pvsignals.operators import onsets
 from pvsignals.operators import signals as S
 from pvsignals.plans.cases import _SIGHTINGS, case_merge
 from pvsignals.plans.names import _KEYS, drug_map
+from pvsignals.plans.sqltext import qkey_sql
 from pvsignals.plans.tables import new_run_dir, read_table
 from pvsignals.sinks.parquet import write_new
 
@@ -121,6 +123,22 @@ def signal_case_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.case_series(top, run.case_reactions, run.current, drugs, run.drug_map, read_table(spark, tables_dir, "demo_history"))
 
 
+def signal_onsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each pair first became a signal, and whether it still is one."""
+    root = new_run_dir(spark, "onsets")
+    demo = read_table(spark, tables_dir, "demo_history").select("quarter", "primaryid", "caseid", "caseversion")
+    deletions = read_table(spark, tables_dir, "deleted_history")
+    quarters = onsets.cutoffs(demo, deletions)
+    spells = write_new(onsets.case_spells(demo, deletions), f"{root}/spells")
+    spells = spells.select(F.struct("caseid", "since", "until").alias("spell"), "quarter", "primaryid")
+    # A spell takes the place of a case: its report names the drugs and reactions.
+    run = signal_run(spark, tables_dir)
+    run = SignalRun(spells.withColumnRenamed("spell", "caseid"), run.drugs, run.reactions, write_new(run.drug_map, f"{root}/drug_map"))
+    drugs = write_new(run.case_drugs, f"{root}/drugs").withColumnRenamed("caseid", "spell")
+    reactions = write_new(run.case_reactions, f"{root}/reactions").withColumnRenamed("caseid", "spell")
+    return onsets.signal_onsets(spells, drugs, reactions, quarters)
+
+
 def signal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row account of the signal run."""
     return signal_run(spark, tables_dir).summary()
@@ -200,6 +218,37 @@ SELECT t.rxcui, CAST(t.rank AS INTEGER) AS signal_rank, t.pt, c.caseid, c.quarte
 FROM top t JOIN cd ON cd.rxcui = t.rxcui JOIN cr ON cr.caseid = cd.caseid AND cr.pt = t.pt
 JOIN cur c ON c.caseid = cd.caseid JOIN details x ON x.caseid = c.caseid
 """
+# The whole run repeated for every quarter, on the rows known by then.
+SIGNAL_ONSETS_SQL = _SIGHTINGS + "," + _KEYS.strip()[len("WITH"):] + """,
+cut AS (SELECT qkey AS cutoff FROM s UNION SELECT """ + qkey_sql("quarter") + """ FROM deleted_history),
+won AS (
+  SELECT cutoff, caseid, quarter, primaryid, MAX(qkey) OVER (PARTITION BY cutoff, caseid) AS vq,
+         row_number() OVER (PARTITION BY cutoff, caseid ORDER BY CASE WHEN qkey >= 20124 THEN 1 ELSE 0 END DESC,
+                            version_int DESC, qkey DESC, primaryid DESC, quarter DESC) AS rn
+  FROM cut JOIN s ON s.qkey <= cut.cutoff
+),
+gone AS (SELECT cutoff, caseid, MAX(""" + qkey_sql("quarter") + """) AS dq FROM cut JOIN deleted_history ON """ + qkey_sql("quarter") + """ <= cutoff GROUP BY ALL),
+live AS (SELECT won.* FROM won LEFT JOIN gone USING (cutoff, caseid) WHERE rn = 1 AND (dq IS NULL OR dq < vq)),
+ld AS (SELECT DISTINCT cutoff, live.caseid, rxcui FROM live JOIN mapped USING (quarter, primaryid) WHERE rxcui IS NOT NULL),
+lr AS (SELECT DISTINCT cutoff, live.caseid, pt FROM live JOIN reac_history r USING (quarter, primaryid) WHERE pt IS NOT NULL),
+x AS (
+  SELECT cutoff, rxcui, pt, CAST(p.a AS DOUBLE) AS a, CAST(d.n - p.a AS DOUBLE) AS b, CAST(r.n - p.a AS DOUBLE) AS c, CAST(t.n - d.n - r.n + p.a AS DOUBLE) AS d
+  FROM (SELECT cutoff, rxcui, pt, COUNT(*) AS a FROM ld JOIN lr USING (cutoff, caseid) GROUP BY ALL HAVING COUNT(*) >= 3) p
+  JOIN (SELECT cutoff, rxcui, COUNT(*) AS n FROM ld GROUP BY ALL) d USING (cutoff, rxcui)
+  JOIN (SELECT cutoff, pt, COUNT(*) AS n FROM lr GROUP BY ALL) r USING (cutoff, pt)
+  JOIN (SELECT cutoff, COUNT(*) AS n FROM live GROUP BY ALL) t USING (cutoff)
+),
+sig AS (
+  SELECT * FROM (
+    SELECT cutoff, rxcui, pt, a, CASE WHEN b > 0 AND c > 0 AND d > 0
+           THEN round_even(exp(ln((a * d) / (b * c)) - 1.959963984540054 * sqrt(1 / a + 1 / b + 1 / c + 1 / d)), 6) END AS low FROM x)
+  WHERE low > 1
+)
+SELECT rxcui, pt, MIN(cutoff) // 10 || 'q' || MIN(cutoff) % 10 AS first_quarter, MAX(cutoff) // 10 || 'q' || MAX(cutoff) % 10 AS last_quarter,
+       CAST(COUNT(*) AS INTEGER) AS signal_quarters, CAST(arg_min(a, cutoff) AS BIGINT) AS first_a, arg_min(low, cutoff) AS first_ror_ci_low,
+       MAX(cutoff) = (SELECT MAX(cutoff) FROM cut) AS is_current
+FROM sig GROUP BY rxcui, pt
+"""
 TOP_SIGNALS_SQL = _SIGNALS + """
 SELECT CAST(row_number() OVER (ORDER BY ror_ci_low DESC, rxcui, pt) AS INTEGER) AS rank, rxcui, pt, a, ror, ror_ci_low
 FROM st WHERE ror_ci_low IS NOT NULL ORDER BY ror_ci_low DESC, rxcui, pt LIMIT 25

@@ -235,21 +235,58 @@ def test_refresh_then_search(spark, tmp_path):
     assert [(r.request_id, r.rxcui) for r in filtered] == [(2, 7)]
 
 
-def test_approximate_search_recall(spark, sf001):
+def _recall(exact, got):
+    per_req = {}
+    for key in exact:
+        per_req.setdefault(key[0], []).append(key in got)
+    return sum(sum(v) / len(v) for v in per_req.values()) / len(per_req)
+
+
+def _hits(found):
+    return {(r.request_id, r.rxcui, r.cutoff_quarter) for r in found.collect()}
+
+
+def test_approximate_search_recall(spark, sf001, tmp_path):
     from pvsignals.plans.tables import read_table
 
     reqs = X.request_vectors(read_table(spark, sf001, "search_requests"), "stub-shake256-v1")
     cands = X.candidate_profiles(read_table(spark, sf001, "stored_profiles"), "stub-shake256-v1")
     exact = {(r.request_id, r.rxcui, r.cutoff_quarter) for r in X.exact_search(reqs, cands).collect()}
-    approx = X.approx_search(reqs, cands).collect()
-    got = {(r.request_id, r.rxcui, r.cutoff_quarter) for r in approx}
-    per_req = {}
-    for key in exact:
-        per_req.setdefault(key[0], []).append(key in got)
-    recall = sum(sum(v) / len(v) for v in per_req.values()) / len(per_req)
-    assert recall >= 0.9
-    again = {(r.request_id, r.rxcui, r.cutoff_quarter) for r in X.approx_search(reqs, cands).collect()}
-    assert again == got
+    X.build_index(cands, f"{tmp_path}/index")
+    got = _hits(X.approx_search(reqs, spark, f"{tmp_path}/index"))
+    assert _recall(exact, got) >= 0.9
+    assert _hits(X.approx_search(reqs, spark, f"{tmp_path}/index")) == got
+
+
+def _clustered(spark, n, requests, seed=3):
+    """Vectors around 40 centres, as texts on the same subjects have; made up for the test."""
+    rng = np.random.default_rng(seed)
+    centres = rng.standard_normal((40, 32))
+    around = lambda m: (centres[rng.integers(0, 40, m)] + 0.4 * rng.standard_normal((m, 32))).tolist()
+    profiles = [("2026q2", i, f"DRUG{i}", "text", v) for i, v in enumerate(around(n))]
+    asked = [(i, 5, v) for i, v in enumerate(around(requests))]
+    return spark.createDataFrame(asked, "request_id long, k int, q array<double>"), spark.createDataFrame(
+        profiles, "cutoff_quarter string, rxcui long, display_name string, text_lc string, embedding array<float>")
+
+
+def test_index_visits_few_cells_of_clustered_vectors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(X, "PROFILES_PER_PLACE", 100)  # large cells are held in parts
+    monkeypatch.setattr(X, "REQUESTS_PER_PLACE", 20)
+    reqs, cands = _clustered(spark, 3000, 60)
+    exact = _hits(X.exact_search(reqs, cands))
+    assert len(exact) == 300
+    X.build_index(cands, f"{tmp_path}/index")
+    assert _recall(exact, _hits(X.approx_search(reqs, spark, f"{tmp_path}/index"))) >= 0.9
+    cells = spark.read.parquet(f"{tmp_path}/index/cells").collect()
+    placed = spark.read.parquet(f"{tmp_path}/index/profiles")
+    assert placed.count() == 3000 and cells[0].visits < len(cells) / 5
+
+
+def test_search_among_no_profiles(spark, tmp_path):
+    reqs, cands = _clustered(spark, 3, 3)
+    none = cands.where("rxcui < 0")
+    X.build_index(none, f"{tmp_path}/index")
+    assert X.exact_search(reqs, none).count() == X.approx_search(reqs, spark, f"{tmp_path}/index").count() == 0
 
 
 def test_drug_map_only_grows(spark, tmp_path):
