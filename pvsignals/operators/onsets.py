@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pvsignals.functions.quarters import era_rank, label_of, quarter_key
 from pvsignals.functions.stats import DECIMALS, ror
 from pvsignals.operators.cases import sightings
-from pvsignals.operators.signals import MIN_COUNT
+from pvsignals.operators.signals import MIN_COUNT, SIGNAL_BOUND
 
 
 def cutoffs(demo: DataFrame, deletions: DataFrame) -> list[int]:
@@ -84,7 +84,7 @@ def signal_onsets(spells: DataFrame, spell_drugs: DataFrame, spell_reactions: Da
         return F.struct(F.get(F.array(*map(F.lit, quarters)), i).alias("q"), a.alias("a"), F.bround(low, DECIMALS).alias("low"))
 
     scored = counted.withColumn("total", total).withColumn("cells", F.transform(F.sequence(F.lit(0), F.lit(len(quarters) - 1)), cells))
-    found = scored.select("rxcui", "pt", F.filter("cells", lambda c: (c["a"] >= min_count) & (c["low"] > 1)).alias("at")).where(F.size("at") > 0)
+    found = scored.select("rxcui", "pt", F.filter("cells", lambda c: (c["a"] >= min_count) & (c["low"] > SIGNAL_BOUND)).alias("at")).where(F.size("at") > 0)
     first, last = F.get("at", F.lit(0)), F.element_at("at", -1)
     return found.select(
         "rxcui",

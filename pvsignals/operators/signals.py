@@ -22,6 +22,7 @@ from pvsignals.operators.cases import current_rows, sightings
 from pvsignals.operators.names import MATCHED, drug_row_ids
 
 MIN_COUNT = 3
+SIGNAL_BOUND = 1  # a pair is a signal if its lower ROR bound lies above
 TOP_PER_DRUG = 20
 TOP_OVERALL = 25
 DISCLAIMER = (

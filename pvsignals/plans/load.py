@@ -8,6 +8,7 @@ reported with its status and loads nothing; the other quarters finish.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,7 @@ from pvsignals.operators.landed import LandedLoad
 from pvsignals.operators.staging import ArchiveLoad, replace_quarters
 from pvsignals.plans.signals import SignalRun
 from pvsignals.plans.tables import new_run_dir, read_table
-from pvsignals.sinks.parquet import CODE_VERSION, append_new_keys, config_hash, lineage, one_row_stats, write_new
-from pvsignals.sources import lines as L
+from pvsignals.sinks.parquet import CODE_VERSION, config_hash, lineage, one_row_stats, write_new
 from pvsignals.sources.layouts import staging_columns
 
 HISTORY = {"demo": "demo_history", "drug": "drug_history", "reac": "reac_history"}
@@ -101,7 +101,7 @@ def drug_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "outcomes")
     load = LandedLoad(spark, landed, layouts, root)
     demo, drugs, outcomes = (write_new(load.staged(t), f"{root}/stg_{t}", "quarter") for t in ("demo", "drug", "outc"))
-    current = write_new(CaseMerge(demo, L.deletion_ids(load.deletion_lines)).current, f"{root}/current_cases")
+    current = write_new(CaseMerge(demo, load.deletions).current, f"{root}/current_cases")
     names = map_names(spark, N.distinct_name_keys(drugs), known, vocabulary, f"{root}/drug_map")
     cdrugs = write_new(S.case_drugs(S.case_drug_rows(current, drugs, names)), f"{root}/case_drugs")
     return S.outcome_shares(cdrugs, S.case_outcomes(current, outcomes))
@@ -146,10 +146,11 @@ def stage_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def signal_job(spark: SparkSession, demo: DataFrame, deleted: DataFrame, drugs: DataFrame, reactions: DataFrame,
-               drug_map: DataFrame, vocabulary: DataFrame, root: str) -> dict[str, DataFrame]:
+               drug_map: DataFrame, vocabulary: DataFrame, root: str, map_path: str | None = None) -> dict[str, DataFrame]:
     """Merge cases, extend the drug map, score every qualifying pair and publish each table.
 
-    Published tables are whole replacements in new folders; the drug map only grows.  The
+    Published tables are whole replacements in new folders; the drug map only grows, and
+    outlives the run if ``map_path`` names a folder to keep it in.  The
     merge and the map are read back from disk before scoring, which cuts the lineage and
     lets the scoring reuse them instead of recomputing.
     """
@@ -162,7 +163,7 @@ def signal_job(spark: SparkSession, demo: DataFrame, deleted: DataFrame, drugs:
     write_new(merge.effective_deletions, f"{root}/effective_deletions")
 
     keys = N.distinct_name_keys(drugs)
-    dmap = map_names(spark, keys, drug_map, vocabulary, f"{root}/drug_map")
+    dmap = map_names(spark, keys, drug_map, vocabulary, map_path or f"{root}/drug_map")
     coverage = write_new(N.mapping_coverage(drugs, dmap, keys), f"{root}/mapping_coverage")
 
     run = SignalRun(current, drugs.select("quarter", "primaryid", "prod_ai", "drugname"),
@@ -175,21 +176,33 @@ def signal_job(spark: SparkSession, demo: DataFrame, deleted: DataFrame, drugs:
         .unionByName(lineage(spark, "signals", started, one_row_stats(summary)))
     )
     runs = write_new(runs, f"{root}/runs")
-    return {"case_versions": case_versions, "current_cases": current, "drug_map": dmap, "signal_stats": stats,
+    return {"case_versions": case_versions, "current_cases": current, "drug_map": dmap, "signal_stats": stats, "pair_counts": run.pairs,
             "signal_summary": summary, "runs": runs}
 
 
 def map_names(spark: SparkSession, keys: DataFrame, cached: DataFrame, vocabulary: DataFrame, map_path: str) -> DataFrame:
-    """Extend the drug map at ``map_path`` (seeded from ``cached`` when it does not exist yet)
-    with answers for keys it lacks; earlier answers, misses included, never change, and a
-    second run appends nothing.  Returns the map read back."""
+    """The drug map at ``map_path``, extended by answers for the keys it lacks.
+
+    The map starts from the ``cached`` answers and outlives the run, which only appends.  Of
+    several answers for a key, as after two runs at once, the first one stays valid.
+    """
+    columns = ["name_key", "rxcui", "status", "matched_via"]
+
+    def append(answers: DataFrame) -> None:
+        answers.select(*columns, F.lit(time.time_ns()).alias("added")).write.mode("append").parquet(map_path)
+
+    def known() -> DataFrame:
+        first = F.min(F.struct("added", *columns[1:])).alias("a")
+        return spark.read.parquet(map_path).groupBy("name_key").agg(first).select("name_key", *[f"a.{c}" for c in columns[1:]])
+
     try:
-        current = spark.read.parquet(map_path)
-    except AnalysisException:  # no map written yet: start from the cached answers
-        current = write_new(cached.select("name_key", "rxcui", "status", "matched_via"), map_path)
-    resolved = N.resolve_names(N.pending_name_keys(keys, current), vocabulary)
-    append_new_keys(current, resolved, "name_key", map_path)
-    return spark.read.schema(current.schema).parquet(map_path)
+        known()
+    except AnalysisException:  # no map written yet
+        append(cached)
+    pending = write_new(N.pending_name_keys(keys, known()), new_run_dir(spark, "pending-names"))
+    if not pending.isEmpty():
+        append(N.resolve_names(pending, vocabulary))
+    return known()
 
 
 def compute_signals_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Plain Parquet has no transactions, so every sink either writes a fresh folder that no
 reader uses yet (whole replacements, staging snapshots, profile tables) or appends rows
-that are new by key (the drug map, lineage).  A re-run therefore repairs a crash and a
+that leave earlier ones valid (the drug map, lineage, commits).  A re-run therefore repairs a crash and a
 second run over the same input changes nothing.  No sink removes a folder it did not
 create in the same run.
 """
@@ -41,12 +41,6 @@ def write_new(df: DataFrame, path: str, partition_by: str | None = None) -> Data
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def append_new_keys(existing: DataFrame, fresh: DataFrame, key: str, path: str) -> None:
-    """Append to ``path`` the ``fresh`` rows whose ``key`` ``existing`` lacks; existing rows
-    never change, so a second run appends nothing."""
-    fresh.join(existing.select(key), key, "left_anti").write.mode("append").parquet(path)
-
-
 def config_hash(config: dict) -> str:
     return hashlib.sha256(json.dumps(config, sort_keys=True, default=str).encode()).hexdigest()
 
