@@ -8,7 +8,7 @@ costs one lookup row, not a tenth of the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvsignals.functions.names import candidates, clean_name, name_key
@@ -18,6 +18,7 @@ NO_MATCH = "no_match"
 VIA_EXACT = "exact"
 VIA_SALT = "salt_stripped"
 BATCH_SIZE = 200
+FREQUENT_PAIRS = 1_000  # name pairs sent to every task
 
 
 def clean_drug_names(drugs: DataFrame) -> DataFrame:
@@ -56,10 +57,16 @@ def vocabulary_index(vocabulary: DataFrame) -> DataFrame:
     return vocabulary.groupBy("name").agg(F.min("rxcui").alias("rxcui"))
 
 
+def _no_key(*spread: str) -> Column:
+    """A key that no name has, in place of a missing one; missing keys would all meet in one task."""
+    return F.concat(F.lit("\0"), F.xxhash64(*spread).cast("string"))
+
+
 def resolve_names(keys: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Exact match on the key, then on its salt-stripped form, else ``no_match``."""
     vocab = vocabulary_index(vocabulary)
-    cand = name_candidates(keys).select("name_key", F.get(F.col("candidates"), 1).alias("stripped"))
+    stripped = F.coalesce(F.get(F.col("candidates"), 1), _no_key("name_key"))
+    cand = name_candidates(keys).select("name_key", stripped.alias("stripped"))
     exact = vocab.select(F.col("name").alias("name_key"), F.col("rxcui").alias("exact_rxcui"))
     salt = vocab.select(F.col("name").alias("stripped"), F.col("rxcui").alias("salt_rxcui"))
     joined = cand.join(exact, "name_key", "left").join(salt, "stripped", "left")
@@ -92,7 +99,8 @@ def map_pairs(pairs: DataFrame, drug_map: DataFrame) -> DataFrame:
     matched = drug_map.where(F.col("status") == MATCHED).select("name_key", "rxcui")
     ai = matched.select(F.col("name_key").alias("key_ai"), F.col("rxcui").alias("rxcui_ai"))
     dn = matched.select(F.col("name_key").alias("key_dn"), F.col("rxcui").alias("rxcui_dn"))
-    keyed = pairs.withColumns({"key_ai": name_key(F.col("prod_ai")), "key_dn": name_key(F.col("drugname"))})
+    keys = {"key_ai": name_key(F.col("prod_ai")), "key_dn": name_key(F.col("drugname"))}
+    keyed = pairs.withColumns({name: F.coalesce(key, _no_key("prod_ai", "drugname")) for name, key in keys.items()})
     out = keyed.join(ai, "key_ai", "left").join(dn, "key_dn", "left")
     return out.withColumn("rxcui", F.coalesce("rxcui_ai", "rxcui_dn"))
 
@@ -130,13 +138,26 @@ def top_unmapped_names(drugs: DataFrame, drug_map: DataFrame, n: int = 50) -> Da
     return top.select(F.row_number().over(w).alias("rank"), "drugname", "rows")
 
 
-def drug_row_ids(drug_rows: DataFrame, drug_map: DataFrame) -> DataFrame:
+def drug_row_ids(drug_rows: DataFrame, drugs: DataFrame, drug_map: DataFrame) -> DataFrame:
     """Add ``rxcui`` to drug rows through their name pair; rows that map to nothing get NULL.
 
-    The pair table is small next to the rows (one row per distinct raw pair), so the
-    final join is broadcast when it fits and split by adaptive execution when a pair is hot.
+    ``drugs`` is the staged table that the rows come from: counting its pairs takes one narrow
+    scan, while ``drug_rows`` may be costly to compute twice.
+
+    The most frequent pairs, which may hold a large share of all rows, are looked up in every
+    task.  The other rows meet their pair in a join; rows that have their answer take part with
+    a key that no pair has, which spreads them evenly.
     """
-    pairs = drug_rows.select("prod_ai", "drugname").distinct()
-    ids = map_pairs(pairs, drug_map).select("prod_ai", "drugname", "rxcui")
-    cond = drug_rows["prod_ai"].eqNullSafe(ids["prod_ai"]) & drug_rows["drugname"].eqNullSafe(ids["drugname"])
-    return drug_rows.join(ids, cond, "left").select(drug_rows["*"], ids["rxcui"])
+    ids = map_pairs(name_pairs(drugs), drug_map)
+    frequent = ids.orderBy(F.desc("rows"), "prod_ai", "drugname").limit(FREQUENT_PAIRS)
+    frequent = frequent.select(_pair_key().alias("pair"), F.struct("rxcui").alias("known"))
+    keyed = drug_rows.withColumn("pair", _pair_key()).join(F.broadcast(frequent), "pair", "left")
+    keyed = keyed.withColumn("pair", F.when(F.col("known").isNull(), F.col("pair")).otherwise(_no_key("quarter", "primaryid")))
+    rest = keyed.join(ids.select(_pair_key().alias("pair"), F.col("rxcui").alias("found")), "pair", "left")
+    return rest.select(*drug_rows.columns, F.coalesce("known.rxcui", "found").alias("rxcui"))
+
+
+def _pair_key() -> Column:
+    """A name pair as one text, with missing and empty names apart."""
+    marked = [F.coalesce(F.concat(F.lit("="), c), F.lit("-")) for c in ("prod_ai", "drugname")]
+    return F.concat_ws("\0", *marked)

@@ -34,7 +34,7 @@ DISCLAIMER = (
 def case_drug_rows(current: DataFrame, drugs: DataFrame, drug_map: DataFrame) -> DataFrame:
     """Drug rows of current cases with the case id from the pointer and the mapped ``rxcui``."""
     rows = current_rows(current, drugs, ["prod_ai", "drugname"])
-    return drug_row_ids(rows, drug_map)
+    return drug_row_ids(rows, drugs, drug_map)
 
 
 def case_drugs(rows_with_ids: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def case_series(
     repeated sightings differ, each takes its smallest value.  Cases meet their reactions
     before the signals are joined, so a frequent drug is never multiplied by its signals.
     """
-    rows = drug_row_ids(current_rows(current, drugs, ["prod_ai", "drugname", "role_cod"]), drug_map)
+    rows = drug_row_ids(current_rows(current, drugs, ["prod_ai", "drugname", "role_cod"]), drugs, drug_map)
     roles = rows.where(F.col("rxcui").isNotNull()).groupBy("caseid", "rxcui").agg(
         F.coalesce(F.bool_or(F.col("role_cod") == "PS"), F.lit(False)).alias("primary_suspect")
     )
