@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding through a table of distinct words.
 
 A byte-level tokenizer encodes every word of a text on its own, so a word needs encoding only
-once.  Texts are split into words in parts of some million characters, and written as numbers
-of the part's distinct words.  Each part asks once for the ids of every distinct word.  The
+once.  Texts are written in parts of some million characters.  Each part asks once for the ids of
+every distinct word.  The
 questions are dealt out by the words' hashes; there the words of all parts are joined and each is
 encoded once.  The answers return to their part, where the ids take the words' places.  No task
 holds all words, and a frequent word is one question per part.  Decoding looks every id up in the
@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +31,11 @@ from tokenizers import Tokenizer
 
 from pvsignals.plans.tables import new_run_dir
 
-PART_BYTES = 12_000_000  # of the texts that are split together
-RANGE_WORDS = 1_000_000  # words that parts ask for in each range of hashes
+PART_BYTES = 8_000_000  # of the texts that are split together
+RANGE_BYTES = 12_000_000  # of the texts for each range of hashes
 GROUP_TEXTS = 200
+BATCH_WORDS = 1_000
+LEVEL = 5  # of compression of texts and words
 
 #: The word pattern of byte-level tokenizers.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -62,8 +65,8 @@ class WordEncoder:
         return WORD.findall(text)
 
     def ids(self, words: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(words), 10_000):
-            for code in self.tokenizer.encode_batch(words[start : start + 10_000], add_special_tokens=False):
+        for start in range(0, len(words), BATCH_WORDS):
+            for code in self.tokenizer.encode_batch(words[start : start + BATCH_WORDS], add_special_tokens=False):
                 yield code.ids
 
 
@@ -80,9 +83,9 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def _pack_words(words: list[bytes]) -> tuple[bytes, bytes]:
-    """Lengths and joined bytes of words."""
+    """Lengths and joined bytes of words or texts."""
     joined = b"".join(words)
-    return _pack(np.fromiter(map(len, words), np.int64, len(words))), len(joined).to_bytes(8, "little") + pa.compress(joined, "zstd", asbytes=True)
+    return _pack(np.fromiter(map(len, words), np.int64, len(words))), len(joined).to_bytes(8, "little") + pa.Codec("zstd", compression_level=LEVEL).compress(joined, asbytes=True)
 
 
 def _unpack_words(lengths: bytes, joined: bytes) -> list[bytes]:
@@ -91,40 +94,32 @@ def _unpack_words(lengths: bytes, joined: bytes) -> list[bytes]:
     return [text[a:b] for a, b in zip([0, *ends], ends)]
 
 
-def _write_parts(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: str) -> DataFrame:
-    """The texts as numbers of words, one row for some million bytes, with the distinct words."""
+def _write_parts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The compressed texts, one row for some million bytes."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
+    def part(ids: list[pa.Array], texts: list[bytes]) -> pa.RecordBatch:
+        table = pa.concat_arrays(ids)
+        listed = pa.ListArray.from_arrays(pa.array([0, len(table)], pa.int32()), table)
+        packed = [pa.array([v], pa.binary()) for v in _pack_words(texts)]
+        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), listed, *packed, pa.array([sum(map(len, texts))])], ["part", "ids", "lengths", "texts", "n_bytes"])
 
-        def part() -> pa.RecordBatch:
-            table = pa.concat_arrays(ids)
-            lengths_of_words, joined = _pack_words([w.encode() for w in number])
-            values = [_pack(np.array(lengths)), _pack(np.concatenate(tokens)), lengths_of_words, joined]
-            names = ["part", "ids", "lengths", "tokens", "word_lengths", "words", "n_words"]
-            packed = [pa.array([v], pa.binary()) for v in values]
-            return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), pa.ListArray.from_arrays(pa.array([0, len(table)], pa.int32()), table), *packed, pa.array([len(number)])], names)
-
-        ids, lengths, tokens, number, size = [], [], [], {}, 0
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, texts, size = [], [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, GROUP_TEXTS):
                 some = batch.slice(start, GROUP_TEXTS)
                 ids.append(some.column(0))
+                texts += [t or b"" for t in some.column(1).to_pylist()]
                 size += some.column(1).nbytes
-                for text in some.column(1):
-                    words = encoder.split(text.as_py() or "")
-                    lengths.append(len(words))
-                    tokens.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.uint32, len(words)))
                 if size > PART_BYTES:
-                    yield part()
-                    ids, lengths, tokens, number, size = [], [], [], {}, 0
+                    yield part(ids, texts)
+                    ids, texts, size = [], [], 0
         if ids:
-            yield part()
+            yield part(ids, texts)
 
     path = new_run_dir(docs.sparkSession, "token-parts")
-    kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"part string, ids array<{kind}>, lengths binary, tokens binary, word_lengths binary, words binary, n_words long"
-    docs.select(id_col, text_col).mapInArrow(run, schema).write.parquet(path)
+    schema = f"part string, ids array<{docs.schema[id_col].dataType.simpleString()}>, lengths binary, texts binary, n_bytes long"
+    docs.select(id_col, F.col(text_col).cast("binary")).mapInArrow(run, schema).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -132,18 +127,22 @@ def _places(words: list[bytes], ranges: int) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % ranges
 
 
-def _ask(parts: DataFrame, ranges: int) -> DataFrame:
-    """The distinct words of each part, dealt out by their hashes."""
+def _ask(parts: DataFrame, ranges: int, tokenizer_json: str) -> DataFrame:
+    """The distinct words of each part in order of appearance, dealt out by their hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, lengths, joined in (r.values() for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-            words = _unpack_words(lengths, joined)
+        encoder = WordEncoder(tokenizer_json)
+        for part, lengths, texts in (r.values() for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
+            seen: dict[str, None] = {}
+            for text in _unpack_words(lengths, texts):
+                seen.update(dict.fromkeys(encoder.split(text.decode("utf-8", "replace"))))
+            words = [w.encode() for w in seen]
             places = _places(words, ranges)
             for i in np.unique(places).tolist():
                 packed = _pack_words([words[k] for k in np.flatnonzero(places == i)])
                 yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([part]), *[pa.array([x], pa.binary()) for x in packed]], ["range", "part", "word_lengths", "words"])
 
-    return parts.select("part", "word_lengths", "words").mapInArrow(run, "range int, part string, word_lengths binary, words binary")
+    return parts.select("part", "lengths", "texts").mapInArrow(run, "range int, part string, word_lengths binary, words binary")
 
 
 def _answer(asked: pa.Table, tokenizer_json: str) -> pa.Table:
@@ -151,9 +150,12 @@ def _answer(asked: pa.Table, tokenizer_json: str) -> pa.Table:
     blocks = [_unpack_words(*pair) for pair in zip(asked["word_lengths"].to_pylist(), asked["words"].to_pylist())]
     number: dict[bytes, int] = {}
     at = [np.fromiter((number.setdefault(w, len(number)) for w in block), np.int64, len(block)) for block in blocks]
-    codes = [np.array(ids, np.int64) for ids in WordEncoder(tokenizer_json).ids([w.decode() for w in number])]
-    counts = np.fromiter(map(len, codes), np.int64, len(codes))
-    starts, flat = np.cumsum(counts) - counts, np.concatenate(codes)
+    codes, ends = array("I"), array("q")
+    for ids in WordEncoder(tokenizer_json).ids([w.decode() for w in number]):
+        codes.extend(ids)
+        ends.append(len(codes))
+    flat, counts = np.array(codes), np.diff(np.array(ends), prepend=0)
+    starts = np.cumsum(counts) - counts
     answers = [(_pack(counts[a]), _pack(flat[_spread(starts[a], counts[a])])) for a in at]
     return pa.table([asked["range"], asked["part"], *[pa.array(x, pa.binary()) for x in zip(*answers)]], ["range", "part", "counts", "codes"])
 
@@ -167,29 +169,26 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     """id and ids (binary) of every text."""
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    parts = _write_parts(docs, tokenizer_json, id_col, text_col)
-    ranges = (parts.agg(F.sum("n_words")).first()[0] or 0) // RANGE_WORDS + 1
-    answers = _ask(parts, ranges).groupBy("range").applyInArrow(lambda asked: _answer(asked, tokenizer_json), "range int, part string, counts binary, codes binary")
-
-    def place(texts: pa.Table, answered: pa.Table) -> pa.Table:
-        row = texts.drop_columns("ids").to_pylist()[0]
-        places = _places(_unpack_words(row["word_lengths"], row["words"]), ranges)
+    parts = _write_parts(docs, id_col, text_col)
+    ranges = (parts.agg(F.sum("n_bytes")).first()[0] or 0) // RANGE_BYTES + 1
+    answers = _ask(parts, ranges, tokenizer_json).groupBy("range").applyInArrow(lambda asked: _answer(asked, tokenizer_json), "range int, part string, counts binary, codes binary")
+
+    def place(part: pa.Table, answered: pa.Table) -> pa.Table:
+        row, encoder = part.drop_columns("ids").to_pylist()[0], WordEncoder(tokenizer_json)
+        texts = [t.decode("utf-8", "replace") for t in _unpack_words(row["lengths"], row["texts"])]
+        number: dict[str, int] = {}
+        tokens = [np.fromiter((number.setdefault(w, len(number)) for w in encoder.split(t)), np.int32) for t in texts]
+        places = _places([w.encode() for w in number], ranges)
         order = np.argsort(places, kind="stable")  # answers come by range, in the order of the part's words
-        answered = answered.sort_by("range")
-        none = np.zeros(0, np.int64)
+        answered, none = answered.sort_by("range"), np.zeros(0, np.int64)
         counts, codes = (np.concatenate([none, *map(_unpack, answered[c].to_pylist())]) for c in ("counts", "codes"))
-        size, start = np.empty_like(counts), np.empty_like(counts)
+        size, start, codes = np.empty_like(counts), np.empty_like(counts), codes.astype("<u4")
         size[order], start[order] = counts, np.cumsum(counts) - counts
-        tokens, lengths = _unpack(row["tokens"]), _unpack(row["lengths"])
-        ends = np.concatenate([[0], np.cumsum(size[tokens])])[np.concatenate([[0], np.cumsum(lengths)])] * 4
-        data = bytearray()
-        for some in np.array_split(tokens, len(tokens) // 500_000 + 1):
-            data += codes[_spread(start[some], size[some])].astype("<u4").tobytes()
-        found = [bytes(data[a:b]) for a, b in zip(ends.tolist(), ends[1:].tolist())]
-        return pa.table([texts["ids"].combine_chunks().flatten(), pa.array(found, pa.binary())], ["id", "ids"])
+        found = [codes[_spread(start[t], size[t])].tobytes() for t in tokens]
+        return pa.table([part["ids"].combine_chunks().flatten(), pa.array(found, pa.binary())], ["id", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    texts = parts.select("part", "ids", "lengths", "tokens", "word_lengths", "words")
+    texts = parts.select("part", "ids", "lengths", "texts")
     return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(place, f"id {kind}, ids binary").withColumnRenamed("id", id_col)
 
 
