@@ -20,7 +20,7 @@ import re
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 
 from pvsignals.plans.tables import new_run_dir
 
-PART_BYTES = 8_000_000  # of the texts that are split together
+PART_BYTES = 4_000_000  # of the texts that are split together
 RANGE_BYTES = 12_000_000  # of the texts for each range of hashes
 GROUP_TEXTS = 200
 BATCH_WORDS = 1_000
@@ -165,10 +165,14 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """id and ids (binary) of every text."""
+def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", with_decoded: bool = False) -> DataFrame:
+    """id and ids (binary) of every text, and on request ``decoded``, the text that the ids give back.
+
+    ``decode`` gives the same text; asking for it here saves moving the ids to another process.
+    """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
+    pieces = pieces_of(Tokenizer.from_str(tokenizer_json)) if with_decoded else None
     parts = _write_parts(docs, id_col, text_col)
     ranges = (parts.agg(F.sum("n_bytes")).first()[0] or 0) // RANGE_BYTES + 1
     answers = _ask(parts, ranges, tokenizer_json).groupBy("range").applyInArrow(lambda asked: _answer(asked, tokenizer_json), "range int, part string, counts binary, codes binary")
@@ -185,11 +189,14 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
         size, start, codes = np.empty_like(counts), np.empty_like(counts), codes.astype("<u4")
         size[order], start[order] = counts, np.cumsum(counts) - counts
         found = [codes[_spread(start[t], size[t])].tobytes() for t in tokens]
-        return pa.table([part["ids"].combine_chunks().flatten(), pa.array(found, pa.binary())], ["id", "ids"])
+        encoded = pa.table([part["ids"].combine_chunks().flatten(), pa.array(found, pa.binary())], ["id", "ids"])
+        if pieces:
+            encoded = encoded.append_column("decoded", pa.array(_texts_of(found, pa.array(pieces, pa.large_binary())), pa.string()))
+        return encoded
 
     kind = docs.schema[id_col].dataType.simpleString()
     texts = parts.select("part", "ids", "lengths", "texts")
-    return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(place, f"id {kind}, ids binary").withColumnRenamed("id", id_col)
+    return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(place, f"id {kind}, ids binary" + ", decoded string" * with_decoded).withColumnRenamed("id", id_col)
 
 
 def pieces_of(tokenizer: Tokenizer) -> list[bytes]:
@@ -217,16 +224,18 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(pieces, pa.large_binary())
         for batch in batches:
-            texts = []
-            for code in batch.column(columns.index(ids_col)):
-                joined = table.take(pa.array(np.frombuffer(code.as_py() or b"", "<u4")))
-                texts.append(_bytes_of(joined).decode("utf-8", "replace"))
+            texts = _texts_of((code.as_py() for code in batch.column(columns.index(ids_col))), table)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*columns, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{fields}, decoded string")
 
 
+def _texts_of(codes: Iterable[bytes | None], table: pa.LargeBinaryArray) -> list[str]:
+    """The text of each row of ids, whose pieces are looked up in ``table``."""
+    return [_bytes_of(table.take(pa.array(np.frombuffer(code or b"", "<u4")))).decode("utf-8", "replace") for code in codes]
+
+
 def _bytes_of(values: pa.LargeBinaryArray) -> bytes:
     """All values of an array, one after the other."""
     if not len(values):

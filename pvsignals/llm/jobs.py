@@ -104,8 +104,7 @@ def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text they decode to."""
-    path = tokenizer_path()
-    decoded = bpe.decode(bpe.encode(read_table(spark, tables_dir, "documents"), path), path)
+    decoded = bpe.encode(read_table(spark, tables_dir, "documents"), tokenizer_path(), with_decoded=True)
     return decoded.select(
         "doc_id",
         F.expr("CAST(octet_length(ids) DIV 4 AS BIGINT)").alias("n_tokens"),
