@@ -1,12 +1,10 @@
 """Byte-level BPE encoding and decoding through a table of distinct words.
 
 A byte-level tokenizer encodes every word of a text on its own, so a word needs encoding only
-once.  Texts are written in parts of some million characters.  Each part asks once for the ids of
-every distinct word.  The
-questions are dealt out by the words' hashes; there the words of all parts are joined and each is
-encoded once.  The answers return to their part, where the ids take the words' places.  No task
-holds all words, and a frequent word is one question per part.  Decoding looks every id up in the
-table of pieces and joins the bytes.
+once.  Spark counts the words of all documents and encodes each distinct one; the most
+frequent, up to a fixed number, are broadcast, and their ids take the words' places in the
+texts.  Rarer words, which no bounded broadcast can hold, are encoded once per group of texts
+where they occur.  Decoding looks every id up in the table of pieces and joins the bytes.
 
 Ids are kept as little-endian unsigned 32-bit integers in one binary value per text.  Results
 equal those of the tokenizer itself, special tokens in the text included.  Defined results: a
@@ -17,9 +15,7 @@ gives an empty result; only the id and text columns are read.
 from __future__ import annotations
 
 import re
-import uuid
-import zlib
-from array import array
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,13 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pvsignals.plans.tables import new_run_dir
-
-PART_BYTES = 4_000_000  # of the texts that are split together
-RANGE_BYTES = 12_000_000  # of the texts for each range of hashes
-GROUP_TEXTS = 200
-BATCH_WORDS = 1_000
-LEVEL = 5  # of compression of texts and words
+TABLE_WORDS = 500_000
+LONGEST_TABLE_WORD = 64  # characters; with the number of words this bounds the broadcast
+GROUP_CHARS = 2_000_000
 
 #: The word pattern of byte-level tokenizers.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -64,108 +56,60 @@ class WordEncoder:
             return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
         return WORD.findall(text)
 
-    def ids(self, words: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(words), BATCH_WORDS):
-            for code in self.tokenizer.encode_batch(words[start : start + BATCH_WORDS], add_special_tokens=False):
-                yield code.ids
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """32-bit numbers, compressed byte by byte: first all lowest bytes, then the next."""
-    planes = np.ascontiguousarray(np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T)
-    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    n = int.from_bytes(packed[:8], "little")
-    planes = np.frombuffer(pa.decompress(packed[8:], 4 * n, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").reshape(n).astype(np.int64)
+    def ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        for word, code in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False)):
+            yield word, np.array(code.ids, "<u4").tobytes()
 
 
-def _pack_words(words: list[bytes]) -> tuple[bytes, bytes]:
-    """Lengths and joined bytes of words or texts."""
-    joined = b"".join(words)
-    return _pack(np.fromiter(map(len, words), np.int64, len(words))), len(joined).to_bytes(8, "little") + pa.Codec("zstd", compression_level=LEVEL).compress(joined, asbytes=True)
+def _groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """The texts in groups of bounded length, so that their words fit in memory."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text or "")
+        size += len(group[-1])
+        if size >= GROUP_CHARS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
-def _unpack_words(lengths: bytes, joined: bytes) -> list[bytes]:
-    text = pa.decompress(joined[8:], int.from_bytes(joined[:8], "little"), "zstd", asbytes=True)
-    ends = np.cumsum(_unpack(lengths)).tolist()
-    return [text[a:b] for a, b in zip([0, *ends], ends)]
+def word_table(docs: DataFrame, tokenizer_json: str, text_col: str = "text", most_words: int = TABLE_WORDS) -> DataFrame:
+    """The most frequent words of all documents with their ids, each encoded once."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, seen = WordEncoder(tokenizer_json), Counter()
 
-def _write_parts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The compressed texts, one row for some million bytes."""
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"word": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.int64())})
 
-    def part(ids: list[pa.Array], texts: list[bytes]) -> pa.RecordBatch:
-        table = pa.concat_arrays(ids)
-        listed = pa.ListArray.from_arrays(pa.array([0, len(table)], pa.int32()), table)
-        packed = [pa.array([v], pa.binary()) for v in _pack_words(texts)]
-        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), listed, *packed, pa.array([sum(map(len, texts))])], ["part", "ids", "lengths", "texts", "n_bytes"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, size = [], [], 0
         for batch in batches:
-            for start in range(0, batch.num_rows, GROUP_TEXTS):
-                some = batch.slice(start, GROUP_TEXTS)
-                ids.append(some.column(0))
-                texts += [t or b"" for t in some.column(1).to_pylist()]
-                size += some.column(1).nbytes
-                if size > PART_BYTES:
-                    yield part(ids, texts)
-                    ids, texts, size = [], [], 0
-        if ids:
-            yield part(ids, texts)
-
-    path = new_run_dir(docs.sparkSession, "token-parts")
-    schema = f"part string, ids array<{docs.schema[id_col].dataType.simpleString()}>, lengths binary, texts binary, n_bytes long"
-    docs.select(id_col, F.col(text_col).cast("binary")).mapInArrow(run, schema).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
-
-
-def _places(words: list[bytes], ranges: int) -> np.ndarray:
-    return np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % ranges
+            for group in _groups(batch.column(0).to_pylist()):
+                for text in group:
+                    seen.update(encoder.split(text))
+                if len(seen) > most_words:
+                    yield rows()
+                    seen.clear()
+        yield rows()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordEncoder(tokenizer_json)
+        for batch in batches:
+            words = batch.column(0).to_pylist()
+            ids = [code for _, code in encoder.ids(words)]
+            yield pa.RecordBatch.from_pydict({"word": batch.column(0), "ids": pa.array(ids, pa.binary())})
 
+    counted = docs.select(text_col).mapInArrow(count, "word string, n long")
+    frequent = (
+        counted.groupBy("word").agg(F.sum("n").alias("n"))
+        .filter((F.col("n") > 1) & (F.length("word") <= LONGEST_TABLE_WORD))
+        .orderBy(F.desc("n"), "word")
+        .limit(most_words)
+    )
+    return frequent.select("word").mapInArrow(encode, "word string, ids binary")
 
-def _ask(parts: DataFrame, ranges: int, tokenizer_json: str) -> DataFrame:
-    """The distinct words of each part in order of appearance, dealt out by their hashes."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
-        for part, lengths, texts in (r.values() for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-            seen: dict[str, None] = {}
-            for text in _unpack_words(lengths, texts):
-                seen.update(dict.fromkeys(encoder.split(text.decode("utf-8", "replace"))))
-            words = [w.encode() for w in seen]
-            places = _places(words, ranges)
-            for i in np.unique(places).tolist():
-                packed = _pack_words([words[k] for k in np.flatnonzero(places == i)])
-                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([part]), *[pa.array([x], pa.binary()) for x in packed]], ["range", "part", "word_lengths", "words"])
-
-    return parts.select("part", "lengths", "texts").mapInArrow(run, "range int, part string, word_lengths binary, words binary")
-
-
-def _answer(asked: pa.Table, tokenizer_json: str) -> pa.Table:
-    """Numbers of ids, and the ids, of each part's words in one range; every distinct word is encoded once."""
-    blocks = [_unpack_words(*pair) for pair in zip(asked["word_lengths"].to_pylist(), asked["words"].to_pylist())]
-    number: dict[bytes, int] = {}
-    at = [np.fromiter((number.setdefault(w, len(number)) for w in block), np.int64, len(block)) for block in blocks]
-    codes, ends = array("I"), array("q")
-    for ids in WordEncoder(tokenizer_json).ids([w.decode() for w in number]):
-        codes.extend(ids)
-        ends.append(len(codes))
-    flat, counts = np.array(codes), np.diff(np.array(ends), prepend=0)
-    starts = np.cumsum(counts) - counts
-    answers = [(_pack(counts[a]), _pack(flat[_spread(starts[a], counts[a])])) for a in at]
-    return pa.table([asked["range"], asked["part"], *[pa.array(x, pa.binary()) for x in zip(*answers)]], ["range", "part", "counts", "codes"])
-
-
-def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All positions of the given stretches, one stretch after another."""
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-
-
-def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", with_decoded: bool = False) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", most_words: int = TABLE_WORDS, with_decoded: bool = False) -> DataFrame:
     """id and ids (binary) of every text, and on request ``decoded``, the text that the ids give back.
 
     ``decode`` gives the same text; asking for it here saves moving the ids to another process.
@@ -173,30 +117,25 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
     pieces = pieces_of(Tokenizer.from_str(tokenizer_json)) if with_decoded else None
-    parts = _write_parts(docs, id_col, text_col)
-    ranges = (parts.agg(F.sum("n_bytes")).first()[0] or 0) // RANGE_BYTES + 1
-    answers = _ask(parts, ranges, tokenizer_json).groupBy("range").applyInArrow(lambda asked: _answer(asked, tokenizer_json), "range int, part string, counts binary, codes binary")
-
-    def place(part: pa.Table, answered: pa.Table) -> pa.Table:
-        row, encoder = part.drop_columns("ids").to_pylist()[0], WordEncoder(tokenizer_json)
-        texts = [t.decode("utf-8", "replace") for t in _unpack_words(row["lengths"], row["texts"])]
-        number: dict[str, int] = {}
-        tokens = [np.fromiter((number.setdefault(w, len(number)) for w in encoder.split(t)), np.int32) for t in texts]
-        places = _places([w.encode() for w in number], ranges)
-        order = np.argsort(places, kind="stable")  # answers come by range, in the order of the part's words
-        answered, none = answered.sort_by("range"), np.zeros(0, np.int64)
-        counts, codes = (np.concatenate([none, *map(_unpack, answered[c].to_pylist())]) for c in ("counts", "codes"))
-        size, start, codes = np.empty_like(counts), np.empty_like(counts), codes.astype("<u4")
-        size[order], start[order] = counts, np.cumsum(counts) - counts
-        found = [codes[_spread(start[t], size[t])].tobytes() for t in tokens]
-        encoded = pa.table([part["ids"].combine_chunks().flatten(), pa.array(found, pa.binary())], ["id", "ids"])
-        if pieces:
-            encoded = encoded.append_column("decoded", pa.array(_texts_of(found, pa.array(pieces, pa.large_binary())), pa.string()))
-        return encoded
+    table = word_table(docs, tokenizer_json, text_col, most_words).toArrow()
+    known = docs.sparkSession.sparkContext.broadcast(dict(zip(table["word"].to_pylist(), table["ids"].to_pylist())))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, table = WordEncoder(tokenizer_json), known.value
+        texts_of = pa.array(pieces, pa.large_binary()) if pieces else None
+        for batch in batches:
+            codes = []
+            for group in _groups(batch.column(1).to_pylist()):
+                split = [encoder.split(text) for text in group]
+                rare = list(set().union(*split).difference(table))
+                ids = dict(encoder.ids(rare))
+                find = table.get
+                codes += [b"".join([find(w) or ids[w] for w in words]) for words in split]
+            encoded = pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], ["id", "ids"])
+            yield encoded.append_column("decoded", pa.array(_texts_of(codes, texts_of), pa.string())) if pieces else encoded
 
     kind = docs.schema[id_col].dataType.simpleString()
-    texts = parts.select("part", "ids", "lengths", "texts")
-    return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(place, f"id {kind}, ids binary" + ", decoded string" * with_decoded).withColumnRenamed("id", id_col)
+    return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, ids binary" + ", decoded string" * with_decoded).withColumnRenamed("id", id_col)
 
 
 def pieces_of(tokenizer: Tokenizer) -> list[bytes]:
