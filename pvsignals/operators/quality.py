@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType
 
 from pvsignals.functions.literals import Struct, inline_table
 from pvsignals.sources.fields import field_named
-from pvsignals.sources.layouts import LAYOUTS, TABLES
+from pvsignals.sources.layouts import LAYOUTS, MAY_BE_BLANK, TABLES
 
 REQUIRED = "missing_required"
 DIGITS = "not_digits"
@@ -98,9 +98,9 @@ def rule_rows() -> list[tuple]:
     """``(era, table_name, rules)`` for every era and table: the table's rules in order,
     without ``required`` on the columns that era allows to be blank."""
     rows = []
-    for era, tables in LAYOUTS.items():
+    for era in LAYOUTS:
+        blank_ok = MAY_BE_BLANK.get(era, ())
         for t in TABLES:
-            blank_ok = tables[t].blank_ok
             rules = [
                 (r.kind, r.column, r.code, list(VOCABULARIES.get(r.column, ())) if r.kind == VOCAB else None)
                 for r in RULES[t]

@@ -8,10 +8,11 @@ so the per-line work stays in JVM expressions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 TABLES = ("demo", "drug", "reac", "outc", "rpsr", "ther", "indi")
 CHILD_TABLES = TABLES[1:]
@@ -61,34 +62,26 @@ CURRENT_ALIASES = {"demo": {"gndr_cod": "sex"}}
 STAGING_EXTRA = {"demo": ("image", "death_dt", "confid")}
 
 
-@dataclass(frozen=True)
-class Layout:
+#: Legacy reports may lack a version number.
+MAY_BE_BLANK = {"legacy_aers_early": {"caseversion"}, "legacy_aers": {"caseversion"}}
+
+
+class Layout(NamedTuple):
+    """What a table's header holds in an era: its columns, and other names they may go by."""
+
     columns: tuple[str, ...]
-    aliases: dict[str, str] = field(default_factory=dict)
-    trailing_delimiter: bool = False
-    blank_ok: frozenset[str] = frozenset()
+    aliases: dict[str, str]
+
+
+def _without(columns: str, missing: Iterable[str] = ()) -> tuple[str, ...]:
+    return tuple(c for c in columns.split() if c not in missing)
 
 
 def _era_layouts() -> dict[str, dict[str, Layout]]:
-    legacy = {
-        t: Layout(tuple(LEGACY[t].split()), LEGACY_ALIASES[t], True, frozenset({"caseversion"}))
-        for t in TABLES
-    }
-    early = dict(legacy)
-    early["demo"] = Layout(
-        tuple(c for c in LEGACY["demo"].split() if c != "reporter_country"),
-        LEGACY_ALIASES["demo"],
-        True,
-        frozenset({"caseversion"}),
-    )
-    f2012 = {
-        t: Layout(
-            tuple(c for c in CURRENT[t].split() if c not in FAERS_2012Q4_MISSING.get(t, ())),
-            FAERS_2012Q4_ALIASES.get(t, {}),
-        )
-        for t in TABLES
-    }
-    current = {t: Layout(tuple(CURRENT[t].split()), CURRENT_ALIASES.get(t, {})) for t in TABLES}
+    legacy = {t: Layout(_without(LEGACY[t]), LEGACY_ALIASES[t]) for t in TABLES}
+    early = legacy | {"demo": Layout(_without(LEGACY["demo"], ["reporter_country"]), LEGACY_ALIASES["demo"])}
+    f2012 = {t: Layout(_without(CURRENT[t], FAERS_2012Q4_MISSING.get(t, ())), FAERS_2012Q4_ALIASES.get(t, {})) for t in TABLES}
+    current = {t: Layout(_without(CURRENT[t]), CURRENT_ALIASES.get(t, {})) for t in TABLES}
     return {"legacy_aers_early": early, "legacy_aers": legacy, "faers_2012q4": f2012, "faers_2014q3": current}
 
 
@@ -106,17 +99,16 @@ LAYOUT_SCHEMA = StructType(
         StructField("table_name", StringType(), False),
         StructField("expected_columns", ArrayType(StringType()), False),
         StructField("aliases", MapType(StringType(), StringType()), False),
-        StructField("trailing_delimiter", BooleanType(), False),
     ]
 )
 
 
 def layout_frame(spark: SparkSession) -> DataFrame:
-    """One row per era and table: expected columns, header aliases and the trailing-``$`` flag."""
+    """One row per era and table: expected columns and header aliases."""
     from pvsignals.functions.literals import inline_table
 
     rows = [
-        (era, t, list(lay.columns), dict(lay.aliases), lay.trailing_delimiter)
+        (era, t, list(lay.columns), dict(lay.aliases))
         for era, tables in LAYOUTS.items()
         for t, lay in tables.items()
     ]
