@@ -7,10 +7,11 @@ between languages are labelled word by word, and a text's language is the one wi
 probability over its words.
 
 Training texts carry one language each, so switches are made by joining passages of different
-training texts.  Long texts are labelled in windows of ``WINDOW`` words, each a chain of its
-own; every word of every text is labelled.  Defined results: missing texts and texts without a
-letter are ``und`` with score 0; repeated rows are labelled alike; an empty table gives an
-empty result; fitting needs at least one labelled text.
+training texts.  Every text is one chain, however long.  To label many at once, texts are laid
+out in windows of ``WINDOW`` words, and what a window tells its neighbours is worked out before
+the words inside it.  Defined results: missing texts and texts without a letter are ``und`` with
+score 0; repeated rows are labelled alike; an empty table gives an empty result; a model fitted
+without any labelled text knows no language and calls every text ``und``.
 """
 
 from __future__ import annotations
@@ -82,7 +83,7 @@ class LanguageModel:
 
     def listed(self, words: list[str]) -> np.ndarray:
         none = np.zeros(len(self.languages))
-        return np.array([self.lexicon.get(w, none) for w in words]).reshape(len(words), -1)
+        return np.array([self.lexicon.get(w, none) for w in words]).reshape(len(words), len(self.languages))
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         cut, starts = pieces(words)
@@ -92,16 +93,22 @@ class LanguageModel:
         return np.add.reduceat(sums, starts, axis=0) + self.listed(words) * self.lexicon_weight
 
 
-def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over many chains of equal length.
+def marginals(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray | None = None, first: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward over many chains.
 
-    ``scores`` is chains x words x languages.  Returns each word's probabilities, and the
-    expected number of each transition over all chains.
+    ``scores`` is windows x words x languages.  Each window is a chain of its own, or continues
+    the window before it where ``first`` is false.  ``lengths`` tells how many words of a window
+    count; only the last window of a chain may have fewer than all.  Returns each word's
+    probabilities, and without ``lengths`` also the expected number of each transition.
     """
     emit = np.exp(scores - scores.max(axis=2, keepdims=True))
     move = np.exp(transitions - transitions.max())
     ahead, behind = np.empty_like(emit), np.ones_like(emit)
     ahead[:, 0] = emit[:, 0]
+    if first is not None and not first.all():
+        before, after = _messages(emit, move, lengths, first)
+        ahead[:, 0] *= before
+        behind[:, -1] = after
     for t in range(1, emit.shape[1]):
         ahead[:, t - 1] /= ahead[:, t - 1].sum(axis=1, keepdims=True)
         ahead[:, t] = (ahead[:, t - 1] @ move) * emit[:, t]
@@ -110,15 +117,39 @@ def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray,
         later = emit[:, t + 1] * behind[:, t + 1]
         behind[:, t] = later @ move.T
         behind[:, t] /= behind[:, t].sum(axis=1, keepdims=True)
+        if lengths is not None:
+            behind[lengths <= t + 1, t] = 1.0  # nothing follows the last word
+            continue
         joint = ahead[:, t, :, None] * move * later[:, None, :]
         pairs += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
     both = ahead * behind
     return both / both.sum(axis=2, keepdims=True), pairs
 
 
+def _messages(emit: np.ndarray, move: np.ndarray, lengths: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the windows before tell each window's first word, and those after it its last word."""
+    through = emit[:, 0, :, None] * np.eye(len(move))  # from the state of a window's first word to that of its last
+    for t in range(1, emit.shape[1]):
+        through = np.where((lengths > t)[:, None, None], (through @ move) * emit[:, t, None, :], through)
+        through /= through.sum(axis=(1, 2), keepdims=True)
+    before, after = np.ones((len(emit), len(move))), np.ones((len(emit), len(move)))
+    place = np.arange(len(first)) - np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))  # in its chain
+    order = np.argsort(place, kind="stable")
+    steps = np.split(order, np.cumsum(np.bincount(place))[:-1])[1:]
+    for at in steps:
+        told = np.einsum("ni,nij->nj", before[at - 1], through[at - 1]) @ move
+        before[at] = told / told.sum(axis=1, keepdims=True)
+    for at in reversed(steps):
+        told = np.einsum("nij,nj->ni", through[at], after[at]) @ move.T
+        after[at - 1] = told / told.sum(axis=1, keepdims=True)
+    return before, after
+
+
 def fit(texts: list[str], languages: list[str], steps: int = 40, chains: int = 3000, seed: int = 5) -> LanguageModel:
     """Learn from texts in one language each, joined into chains that switch languages."""
     names = sorted(set(languages))
+    if not names:
+        return LanguageModel([], np.zeros((BUCKETS, 0)), {}, np.zeros(0), np.zeros((0, 0)))
     by_language = [[t.lower().split() for t, l in zip(texts, languages) if l == name] for name in names]
     by_language = [[w for w in group if w] or [["-"]] for group in by_language]
     lexicon: dict[str, np.ndarray] = {}
@@ -214,16 +245,18 @@ def label(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
 
 def _label_texts(texts: list[list[int]], table: np.ndarray, transitions: np.ndarray) -> list[tuple[int, float, list[tuple[int, int]]]]:
     """For each text: its language, that language's mean probability, and its runs."""
-    lengths = np.array([len(t) for t in texts])
-    ends = np.cumsum(-(-lengths // WINDOW) * WINDOW)
-    flat = np.full(int(ends[-1]) if len(ends) else 0, -1)
-    starts = ends - -(-lengths // WINDOW) * WINDOW
+    lengths = np.array([len(t) for t in texts], np.int64)
+    windows = -(-lengths // WINDOW)
+    starts = (np.cumsum(windows) - windows) * WINDOW
+    if not windows.sum() or not len(transitions):
+        return [(-1, 0.0, [])] * len(texts)
+    flat = np.full(int(windows.sum()) * WINDOW, -1)
     for start, words in zip(starts, texts):
         flat[start : start + len(words)] = words
-    if not len(flat):
-        return [(-1, 0.0, [])] * len(texts)
     rows = np.where(flat[:, None] >= 0, table[flat], 0.0)
-    chance, _ = marginals(rows[:, :-1].reshape(-1, WINDOW, rows.shape[1] - 1), transitions)
+    first = np.zeros(int(windows.sum()), bool)
+    first[starts[lengths > 0] // WINDOW] = True
+    chance, _ = marginals(rows[:, :-1].reshape(len(first), WINDOW, -1), transitions, (flat >= 0).reshape(-1, WINDOW).sum(axis=1), first)
     chance = chance.reshape(len(flat), -1)
     spelled = rows[:, -1]
     best = chance.argmax(axis=1)
