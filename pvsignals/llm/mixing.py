@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from pvsignals.llm.words import word_count
+from pvsignals.llm.words import numbered, renamed_back, word_count
 from pvsignals.plans.tables import new_run_dir
 
 BLOCK_ROWS = 4_000
@@ -115,7 +115,7 @@ def mix(sizes: DataFrame, seed: int = 11, block_rows: int = BLOCK_ROWS, most_cop
     planned = (
         sizes.join(targets, F.col("source").eqNullSafe(F.col("_source")))
         .drop("_source")
-        .withColumns({"unit": unit, "whole": F.floor(rate), "chance": rate - F.floor(rate)})
+        .withColumns({"unit": unit, "whole": F.when(F.col("size") > 0, F.floor(rate)).otherwise(0), "chance": rate - F.floor(rate)})
     )
     planned.write.parquet(f"{run}/planned")
     planned = spark.read.parquet(f"{run}/planned")
@@ -147,13 +147,8 @@ def document_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, with its own columns."""
-    taken = mix(document_sizes(docs, id_col, text_col, source_col)).filter("copies > 0").select(
-        *[F.col(c).alias(f"_{c}") for c in ("id", "source", "size", "copies")]
-    )
-    match = (
-        docs[id_col].eqNullSafe(F.col("_id"))
-        & docs[source_col].eqNullSafe(F.col("_source"))
-        & (word_count(docs[text_col]) == F.col("_size"))
-    )
-    mixed = docs.join(taken.distinct(), match)
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+    named, names = numbered(docs)
+    key, text, source = (names[c] for c in (id_col, text_col, source_col))
+    taken = mix(document_sizes(named, key, text, source)).filter("copies > 0").distinct()
+    match = F.col(key).eqNullSafe(F.col("id")) & F.col(source).eqNullSafe(F.col("source")) & (word_count(F.col(text)) == F.col("size"))
+    return renamed_back(named.join(taken, match).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), names)

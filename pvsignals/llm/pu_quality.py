@@ -11,8 +11,8 @@ of positives above it, bounds the prior from above; the smallest bound is taken.
 
 The model is additive over binned features of the whole text.  Defined results: missing and
 empty texts have features of zero and get a score like any other; repeated rows score alike;
-an empty table gives an empty result.  Fitting fails if there is no positive or no
-unlabelled row, because nothing could be learned.
+an empty table gives an empty result.  Without any positive or any unlabelled row nothing can
+be learned, and every text scores 0.5.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 8_000  # feature rows of each kind that a model is fitted on
 BINS = 16
+N_FEATURES = 11
 
 
 def text_features(text: str | None) -> list[float]:
@@ -118,6 +119,8 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
 def fit(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
     """Minimise the non-negative unbiased risk with the logistic loss."""
+    if not len(positive) or not len(unlabelled):
+        return QualityModel(np.zeros((N_FEATURES, 0)), np.zeros(1), 0.5)
     both = np.vstack([positive, unlabelled])
     edges = np.quantile(both, [*np.linspace(0, 1, BINS + 1)[:-1], 0.005, 0.02, 0.98, 0.995], axis=0).T
     p, u = _binned(positive, np.sort(edges, axis=1)), _binned(unlabelled, np.sort(edges, axis=1))
