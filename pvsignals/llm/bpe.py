@@ -27,7 +27,8 @@ from tokenizers import Tokenizer
 
 TABLE_WORDS = 500_000
 LONGEST_TABLE_WORD = 64  # characters; with the number of words this bounds the broadcast
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 2_000_000  # of the texts that a task holds as words at once
+BATCH_WORDS = 10_000
 
 #: The word pattern of byte-level tokenizers.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -56,22 +57,23 @@ class WordEncoder:
             return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
         return WORD.findall(text)
 
-    def ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        for word, code in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False)):
-            yield word, np.array(code.ids, "<u4").tobytes()
+    def ids(self, words: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(words), BATCH_WORDS):
+            for code in self.tokenizer.encode_batch_fast(words[start : start + BATCH_WORDS], add_special_tokens=False):
+                yield np.array(code.ids, "<u4").tobytes()
 
 
-def _groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """The texts in groups of bounded length, so that their words fit in memory."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text or "")
+def _groups(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """The texts of a batch in groups of bounded length, each with the place of its first text."""
+    group, size, start = [], 0, 0
+    for text in column:
+        group.append(text.as_py() or "")
         size += len(group[-1])
         if size >= GROUP_CHARS:
-            yield group
-            group, size = [], 0
+            yield start, group
+            group, size, start = [], 0, start + len(group)
     if group:
-        yield group
+        yield start, group
 
 
 def word_table(docs: DataFrame, tokenizer_json: str, text_col: str = "text", most_words: int = TABLE_WORDS) -> DataFrame:
@@ -84,7 +86,7 @@ def word_table(docs: DataFrame, tokenizer_json: str, text_col: str = "text", mos
             return pa.RecordBatch.from_pydict({"word": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.int64())})
 
         for batch in batches:
-            for group in _groups(batch.column(0).to_pylist()):
+            for _, group in _groups(batch.column(0)):
                 for text in group:
                     seen.update(encoder.split(text))
                 if len(seen) > most_words:
@@ -95,8 +97,7 @@ def word_table(docs: DataFrame, tokenizer_json: str, text_col: str = "text", mos
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_json)
         for batch in batches:
-            words = batch.column(0).to_pylist()
-            ids = [code for _, code in encoder.ids(words)]
+            ids = list(encoder.ids(batch.column(0).to_pylist()))
             yield pa.RecordBatch.from_pydict({"word": batch.column(0), "ids": pa.array(ids, pa.binary())})
 
     counted = docs.select(text_col).mapInArrow(count, "word string, n long")
@@ -124,15 +125,14 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
         encoder, table = WordEncoder(tokenizer_json), known.value
         texts_of = pa.array(pieces, pa.large_binary()) if pieces else None
         for batch in batches:
-            codes = []
-            for group in _groups(batch.column(1).to_pylist()):
+            for start, group in _groups(batch.column(1)):
                 split = [encoder.split(text) for text in group]
                 rare = list(set().union(*split).difference(table))
-                ids = dict(encoder.ids(rare))
-                find = table.get
-                codes += [b"".join([find(w) or ids[w] for w in words]) for words in split]
-            encoded = pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], ["id", "ids"])
-            yield encoded.append_column("decoded", pa.array(_texts_of(codes, texts_of), pa.string())) if pieces else encoded
+                ids, find = dict(zip(rare, encoder.ids(rare))), table.get
+                codes = [b"".join([find(w) or ids[w] for w in words]) for words in split]
+                del split, ids
+                encoded = pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(group)), pa.array(codes, pa.binary())], ["id", "ids"])
+                yield encoded.append_column("decoded", pa.array(_texts_of(codes, texts_of), pa.string())) if pieces else encoded
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, ids binary" + ", decoded string" * with_decoded).withColumnRenamed("id", id_col)
