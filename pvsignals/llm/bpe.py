@@ -14,9 +14,11 @@ gives an empty result; only the id and text columns are read.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +65,16 @@ class WordEncoder:
                 yield np.array(code.ids, "<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def task_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this process, kept for its next tasks.
+
+    Spark already runs a task on every core; threads of the tokenizer's own would only take memory.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(tokenizer_json)
+
+
 def _groups(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
     """The texts of a batch in groups of bounded length, each with the place of its first text."""
     group, size, start = [], 0, 0
@@ -80,7 +92,7 @@ def word_table(docs: DataFrame, tokenizer_json: str, text_col: str = "text", mos
     """The most frequent words of all documents with their ids, each encoded once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = WordEncoder(tokenizer_json), Counter()
+        encoder, seen = task_encoder(tokenizer_json), Counter()
 
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_pydict({"word": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.int64())})
@@ -95,7 +107,7 @@ def word_table(docs: DataFrame, tokenizer_json: str, text_col: str = "text", mos
         yield rows()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
+        encoder = task_encoder(tokenizer_json)
         for batch in batches:
             ids = list(encoder.ids(batch.column(0).to_pylist()))
             yield pa.RecordBatch.from_pydict({"word": batch.column(0), "ids": pa.array(ids, pa.binary())})
@@ -117,13 +129,12 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    pieces = pieces_of(Tokenizer.from_str(tokenizer_json)) if with_decoded else None
     table = word_table(docs, tokenizer_json, text_col, most_words).toArrow()
     known = docs.sparkSession.sparkContext.broadcast(dict(zip(table["word"].to_pylist(), table["ids"].to_pylist())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, table = WordEncoder(tokenizer_json), known.value
-        texts_of = pa.array(pieces, pa.large_binary()) if pieces else None
+        encoder, table = task_encoder(tokenizer_json), known.value
+        pieces = pa.array(pieces_of(encoder.tokenizer), pa.large_binary()) if with_decoded else None
         for batch in batches:
             for start, group in _groups(batch.column(1)):
                 split = [encoder.split(text) for text in group]
@@ -132,7 +143,7 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
                 codes = [b"".join([find(w) or ids[w] for w in words]) for words in split]
                 del split, ids
                 encoded = pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(group)), pa.array(codes, pa.binary())], ["id", "ids"])
-                yield encoded.append_column("decoded", pa.array(_texts_of(codes, texts_of), pa.string())) if pieces else encoded
+                yield encoded.append_column("decoded", pa.array(_texts_of(codes, pieces), pa.string())) if with_decoded else encoded
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, ids binary" + ", decoded string" * with_decoded).withColumnRenamed("id", id_col)
