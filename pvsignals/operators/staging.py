@@ -66,7 +66,7 @@ class ArchiveLoad:
         judged = L.judged_lines(self.spark, self.lines).join(F.broadcast(self.loaded_quarters), "quarter", "left_semi")
         parsed = F.col("status") == L.STATUS_PARSED
         with_parts = judged.withColumn("parts", F.when(parsed, L.field_parts(judged)))
-        checked = Q.validate(with_parts).withColumn("reasons", F.when(parsed, F.col("reasons")))
+        checked = Q.refuse_long_versions(Q.validate(with_parts)).withColumn("reasons", F.when(parsed, F.col("reasons")))
         path = f"{self.work_dir.rstrip('/')}/classified_lines"
         checked.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)

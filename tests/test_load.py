@@ -67,6 +67,20 @@ def test_small_quarter_loads(spark, tmp_path):
     assert report[None].status == "loaded"
 
 
+def test_version_too_long_to_rank_is_quarantined(spark, tmp_path):
+    from pvsignals.operators.cases import CaseMerge
+
+    lines, members = _archive(spark, "2026q2", HEADERS)
+    # A made-up report whose version number exceeds 64 bits, with a reaction.
+    long_version = _demo("401", "40", "F").replace("$1$I$", "$98765432109876543210$I$")
+    more = [("2026q2", "ASCII/DEMO26Q2.txt", 9, long_version), ("2026q2", "ASCII/REAC26Q2.txt", 9, "401$40$Rash$\r")]
+    load = ArchiveLoad(spark, members, lines.union(spark.createDataFrame(more, lines.schema)), str(tmp_path / "load"))
+    assert {r.caseid for r in CaseMerge(load.staged("demo"), load.deletions).current.collect()} == {"10", "20"}
+    rejected = {r.raw_payload: r.reason_codes for r in load.quarantine.collect()}
+    assert rejected[long_version.removesuffix("\r")] == "out_of_range:caseversion"
+    assert rejected["401$40$Rash$"] == "join_orphan"
+
+
 def test_failed_layout_loads_nothing(spark, tmp_path):
     swapped = dict(HEADERS, THER="PRIMARYID$CASEID$DSG_DRUG_SEQ$END_DT$START_DT$DUR$DUR_COD\r")
     lines, members = _archive(spark, "2026q2", swapped)
