@@ -7,8 +7,9 @@ their union.  The join finds the groups that these links connect.
 Shingles are put in one order, rare ones first.  Similar texts must then share a shingle among
 the first few of each, the prefix.  A prefix one shingle longer must share two, and so on.
 Every text picks the length at which its estimated candidates cost least: texts made of common
-passages ask for several shared shingles, others for one.  Frequencies come from a sample of
-the texts and only steer the cost; the order may be any, so no link is lost.
+passages ask for several shared shingles, others for one.  Frequencies are counted over all
+texts, in a table of fixed size where shingles share counters.  They only steer the cost; the
+order may be any, so no link is lost.
 
 Texts that share a prefix shingle meet in the cluster of that shingle, which is named after
 the smallest text in the shingle's list, so that a group of near copies forms few clusters.  A
@@ -40,42 +41,51 @@ from pvsignals.plans.tables import new_run_dir
 
 SHINGLE = 5
 THRESHOLD = 80
-SAMPLE = 8  # one text in so many is counted for shingle frequencies
-MOST_FREQUENT = 1_000_000  # shingles whose estimated frequencies are broadcast
+COUNTERS = 1 << 23  # of shingle frequencies
+COUNTER_SLICE = 1 << 17  # counters that are added up together
 LONGEST_LEVEL = 16
-RARE_RATE = 0.05  # other texts to expect in the list of a shingle that is not frequent
+RARE_RATE = 0.05  # other texts to expect in the list of a shingle whose counter does not stand out
 VERIFY_COST = 200.0  # of a candidate, relative to writing one prefix entry
 CHUNK = 1000  # texts of a cluster that one task compares with as many others
 SLICE = 4096  # columns of one matrix product
-
-
-class WordHashes(dict):
-    """Hashes of words, each computed once."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
-    """The sorted set of a text's shingle hashes."""
-    words = (text or "").encode("utf-8").lower().split()
-    if not words:
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)  # masks for the first n bytes of eight
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """A hash of every word of a text, in order, letters A-Z in lower case; words are read eight bytes at a time."""
+    data = b" %b        " % (text or "").encode("utf-8").lower()
+    byte = np.frombuffer(data, np.uint8)
+    inside = (byte != 32) & (byte - np.uint8(9) > 4)
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    start, size = edges[::2], edges[1::2] - edges[::2]
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes, word, read = size.astype(np.uint64), np.arange(len(size)), 0
+    while len(word):
+        piece = eight[start[word] + read] & FIRST_BYTES[np.minimum(size[word] - read, 8)]
+        mixed = (hashes[word] ^ piece) * MULTIPLIER
+        hashes[word] = mixed ^ (mixed >> np.uint64(32))
+        read += 8
+        word = word[size[word] > read]
+    return hashes
+
+
+def shingles(words: np.ndarray) -> np.ndarray:
+    """The sorted set of shingle hashes of a text, given its word hashes."""
+    if not len(words):
         return np.empty(0, np.int64)
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     size = min(SHINGLE, len(words))
     mixed = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
-        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + h[k : k + len(mixed)]
+        mixed = mixed * MULTIPLIER + words[k : k + len(mixed)]
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed.view(np.int64))
+    found = np.sort(mixed.view(np.int64))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
-def text_key(text: str | None) -> int:
+def text_key(words: np.ndarray) -> int:
     """A hash of a text's words in order, as a signed long."""
-    return xxhash.xxh3_64_intdigest(b" ".join((text or "").encode("utf-8").lower().split())) - (1 << 63)
+    return xxhash.xxh3_64_intdigest(words.tobytes()) - (1 << 63)
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -96,52 +106,76 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def prefix(found: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
-    """The first shingles of a set in the common order, and how many of them a partner must share."""
+def prefix(found: np.ndarray, counts: np.ndarray, usual: float) -> tuple[np.ndarray, int]:
+    """The first shingles of a set in the common order, and how many of them a partner must share.
+
+    ``usual`` is what a counter holds without a frequent shingle.
+    """
     needed = -(-THRESHOLD * len(found) // 100)  # the least overlap with any partner
     base = len(found) - needed
-    rate = np.full(len(found), RARE_RATE)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
-        rate = np.where(frequent[at] == found, counts[at], RARE_RATE)
-    order = np.argsort(rate, kind="stable")
+    n = counts[found & (COUNTERS - 1)]
+    order = np.argsort(n, kind="stable")
     levels = np.arange(1, min(LONGEST_LEVEL, needed) + 1)
-    candidates = np.cumsum(rate[order[: base + levels[-1]]])[base:] / levels
+    rate = np.maximum(n[order[: base + levels[-1]]] - usual, RARE_RATE)
+    candidates = np.cumsum(rate)[base:] / levels
     level = int(levels[np.argmin(base + levels + VERIFY_COST * candidates)])
     return found[order[: base + level]], level
 
 
-def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles of a sample of the texts, sorted, with estimated frequencies."""
+def shingle_counts(texts: DataFrame) -> tuple[np.ndarray, float]:
+    """In how many texts the shingles of each counter occur, and what a counter usually holds.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+    Equal texts of a task count once.  Every task sends its counters packed, in slices.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, counts = set(), np.zeros(COUNTERS, np.uint32)
+        for batch in batches:
+            sets = []
+            for text in batch.column(0):
+                words = word_hashes(text.as_py())
+                if (key := text_key(words)) not in seen:
+                    seen.add(key)
+                    sets.append(shingles(words) & (COUNTERS - 1))
+            if sets:
+                counts += np.bincount(np.concatenate(sets), minlength=COUNTERS).astype(np.uint32)
+        if seen:
+            pack = zstandard.ZstdCompressor(level=1).compress
+            parts = [pack(part.tobytes()) for part in counts.reshape(-1, COUNTER_SLICE)]
+            yield pa.RecordBatch.from_pydict({"slice": pa.array(range(len(parts)), pa.int32()), "counts": pa.array(parts, pa.binary())})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack, sums = zstandard.ZstdDecompressor().decompress, {}
         for batch in batches:
-            sets = [shingles(t.as_py(), hashes) for t in batch.column(0)]
-            found, n = np.unique(np.concatenate(sets) if sets else np.empty(0, np.int64), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"shingle": pa.array(found), "n": pa.array(n)})
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(unpack(counts.as_py()), np.uint32)
+        if sums:
+            yield pa.RecordBatch.from_pydict({"slice": pa.array(sums, pa.int32()), "counts": pa.array([c.tobytes() for c in sums.values()], pa.binary())})
 
-    sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0).select("text")
-    counted = sample.mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counted.filter("n > 1").orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).orderBy("shingle").toArrow()
-    return rows["shingle"].to_numpy(), rows["n"].to_numpy() * SAMPLE
+    kind = "slice int, counts binary"
+    rows = texts.select("text").mapInArrow(count, kind).repartition("slice").mapInArrow(add, kind).collect()
+    counts = np.zeros((COUNTERS // COUNTER_SLICE, COUNTER_SLICE), np.float32)
+    for row in rows:
+        counts[row["slice"]] = np.frombuffer(row["counts"], np.uint32)
+    return counts.ravel(), float(np.median(counts))
 
 
-def prefixes(texts: DataFrame, frequent: np.ndarray, counts: np.ndarray) -> DataFrame:
+def prefixes(texts: DataFrame, counts: np.ndarray, usual: float) -> DataFrame:
     """id, key, set size, level and prefix of every text; equal texts of a task share one prefix."""
-    shared = texts.sparkSession.sparkContext.broadcast((frequent, counts))
+    shared = texts.sparkSession.sparkContext.broadcast((counts, usual))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, sizes = WordHashes(), {}
+        sizes = {}
         for batch in batches:
             keys, rows = [], []
             for text in batch.column(1):
-                key = text_key(text.as_py())
+                words = word_hashes(text.as_py())
+                key = text_key(words)
                 keys.append(key)
                 if key in sizes:
                     rows.append((sizes[key], 0, None))
                     continue
-                found = shingles(text.as_py(), hashes)
+                found = shingles(words)
                 sizes[key] = len(found)
                 first, level = prefix(found, *shared.value) if len(found) else (None, 0)
                 rows.append((len(found), level, first))
@@ -163,7 +197,7 @@ def packed_texts(texts: DataFrame) -> DataFrame:
         for batch in batches:
             texts = [t.as_py() or "" for t in batch.column(0)]
             yield pa.RecordBatch.from_pydict(
-                {"key": pa.array(map(text_key, texts), pa.int64()), "body": pa.array([pack(t.encode("utf-8")) for t in texts], pa.binary())}
+                {"key": pa.array([text_key(word_hashes(t)) for t in texts], pa.int64()), "body": pa.array([pack(t.encode("utf-8")) for t in texts], pa.binary())}
             )
 
     return texts.select("text").mapInArrow(run, "key long, body binary")
@@ -201,7 +235,7 @@ def cluster_links(keys: list[int], sides: list[int], sets: list[np.ndarray], fir
     return links
 
 
-def compare_clusters(members: DataFrame, bodies: DataFrame, frequent: np.ndarray, counts: np.ndarray) -> DataFrame:
+def compare_clusters(members: DataFrame, bodies: DataFrame, counts: np.ndarray, usual: float) -> DataFrame:
     """Links (a, b) between the texts of every cluster; ``members`` has cluster and key."""
     chunks = members.groupBy("cluster").agg(F.count("*").alias("n"), F.ceil(F.count("*") / CHUNK).alias("chunks")).filter("n > 1").drop("n")
     own = F.pmod(F.xxhash64("key"), F.col("chunks"))
@@ -210,15 +244,15 @@ def compare_clusters(members: DataFrame, bodies: DataFrame, frequent: np.ndarray
         .select("cluster", "key", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("other"))
         .select("cluster", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "key", (F.col("own") > F.col("other")).cast("int").alias("side"))
     )
-    shared = members.sparkSession.sparkContext.broadcast((frequent, counts))
+    shared = members.sparkSession.sparkContext.broadcast((counts, usual))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, unpack = WordHashes(), zstandard.ZstdDecompressor().decompress
+        unpack = zstandard.ZstdDecompressor().decompress
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for _, group in itertools.groupby(rows, key=lambda row: row[:3]):
             keys, sides, sets, firsts, levels = [], [], [], [], []
             for *_, key, side, body in group:
-                found = shingles(unpack(body).decode("utf-8"), hashes)
+                found = shingles(word_hashes(unpack(body).decode("utf-8")))
                 first, level = prefix(found, *shared.value)
                 keys.append(key), sides.append(side), sets.append(found), firsts.append(first), levels.append(level)
             if links := cluster_links(keys, sides, sets, firsts, levels):
@@ -292,12 +326,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """id, n_shingles and component_id, the smallest id that links reach, of every document."""
     run = new_run_dir(docs.sparkSession, "near-copies")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    frequent, counts = frequent_shingles(texts)
-    known = _written(prefixes(texts, frequent, counts), f"{run}/prefixes")
+    counts, usual = shingle_counts(texts)
+    known = _written(prefixes(texts, counts, usual), f"{run}/prefixes")
     members = _written(cluster_members(known), f"{run}/members")
     wanted = members.select("key").distinct()
     bodies = _written(packed_texts(texts).join(wanted, "key", "left_semi").dropDuplicates(["key"]), f"{run}/texts")
-    groups = components(_written(compare_clusters(members, bodies, frequent, counts), f"{run}/links"))
+    groups = components(_written(compare_clusters(members, bodies, counts, usual), f"{run}/links"))
     labelled = known.select("id", "key", "size").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     smallest = labelled.filter("size > 0").groupBy("component").agg(F.min("id").alias("smallest"))
     return labelled.join(smallest, "component", "left").select(
