@@ -81,6 +81,20 @@ def test_version_too_long_to_rank_is_quarantined(spark, tmp_path):
     assert rejected["401$40$Rash$"] == "join_orphan"
 
 
+def test_streamed_report_with_too_long_a_version_does_not_end_the_merge(spark, tmp_path):
+    from pvsignals.operators.cases import CaseMerge
+    from pvsignals.streaming.ingest import ingest_new, streamed_staging
+
+    lines, members = _archive(spark, "2026q2", HEADERS)
+    # A made-up report whose version number exceeds 64 bits.
+    more = [("2026q2", "ASCII/DEMO26Q2.txt", 9, _demo("401", "40", "F").replace("$1$I$", "$98765432109876543210$I$"))]
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    lines.union(spark.createDataFrame(more, lines.schema)).coalesce(1).write.parquet(landing)
+    ingest_new(spark, landing, members, state, str(tmp_path / "checkpoint"))
+    staged = streamed_staging(spark, state, {"demo": None, "deleted": None})
+    assert {r.caseid for r in CaseMerge(staged["demo"], staged["deleted"]).current.collect()} == {"10", "20"}
+
+
 def test_failed_layout_loads_nothing(spark, tmp_path):
     swapped = dict(HEADERS, THER="PRIMARYID$CASEID$DSG_DRUG_SEQ$END_DT$START_DT$DUR$DUR_COD\r")
     lines, members = _archive(spark, "2026q2", swapped)
