@@ -33,6 +33,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -45,29 +46,53 @@ COUNTERS = 1 << 23  # of shingle frequencies
 COUNTER_SLICE = 1 << 17  # counters that are added up together
 LONGEST_LEVEL = 16
 RARE_RATE = 0.05  # other texts to expect in the list of a shingle whose counter does not stand out
+RATES = RARE_RATE * 2 ** (np.arange(256) / 8)  # what the steps of ``rate_steps`` stand for
 VERIFY_COST = 200.0  # of a candidate, relative to writing one prefix entry
+GROUP_CHARS = 100_000  # of the texts that are hashed at once
+KEY_BITS = 1 << 26  # of the table that marks the texts to compare
+BITMAP_BITS = 1 << 15  # of one of Spark's bitmaps
 CHUNK = 1000  # texts of a cluster that one task compares with as many others
 SLICE = 4096  # columns of one matrix product
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)  # masks for the first n bytes of eight
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A hash of every word of a text, in order, letters A-Z in lower case; words are read eight bytes at a time."""
-    data = b" %b        " % (text or "").encode("utf-8").lower()
+def hashed_words(texts: list[str | None]) -> list[np.ndarray]:
+    """For each text a hash of every word, in order, letters A-Z in lower case; words are read eight bytes at a time."""
+    lines = [(t or "").encode("utf-8").lower() for t in texts]
+    data = b" %b        " % b" ".join(lines)
     byte = np.frombuffer(data, np.uint8)
     inside = (byte != 32) & (byte - np.uint8(9) > 4)
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     start, size = edges[::2], edges[1::2] - edges[::2]
     eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    hashes, word, read = size.astype(np.uint64), np.arange(len(size)), 0
-    while len(word):
+    hashes, word, read = size.astype(np.uint64), slice(None), 0
+    while read == 0 or len(word):
         piece = eight[start[word] + read] & FIRST_BYTES[np.minimum(size[word] - read, 8)]
         mixed = (hashes[word] ^ piece) * MULTIPLIER
         hashes[word] = mixed ^ (mixed >> np.uint64(32))
         read += 8
-        word = word[size[word] > read]
-    return hashes
+        word = np.flatnonzero(size > read)
+    ends = np.cumsum([len(line) + 1 for line in lines])
+    return np.split(hashes, np.searchsorted(start, ends[:-1]))
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """A hash of every word of a text, in order."""
+    return hashed_words([text])[0]
+
+
+def hashed_column(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The word hashes of every text of a column; many short texts are hashed at once."""
+    group, length = [], 0
+    for text in texts:
+        group.append(text.as_py())
+        length += len(group[-1] or "")
+        if length >= GROUP_CHARS:
+            yield from hashed_words(group)
+            group, length = [], 0
+    if group:
+        yield from hashed_words(group)
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -77,8 +102,9 @@ def shingles(words: np.ndarray) -> np.ndarray:
     size = min(SHINGLE, len(words))
     mixed = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
-        mixed = mixed * MULTIPLIER + words[k : k + len(mixed)]
-        mixed ^= mixed >> np.uint64(29)
+        mixed *= MULTIPLIER
+        mixed += words[k : k + len(mixed)]
+    mixed ^= mixed >> np.uint64(29)
     found = np.sort(mixed.view(np.int64))
     return found[np.append(True, found[1:] != found[:-1])]
 
@@ -106,18 +132,23 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def prefix(found: np.ndarray, counts: np.ndarray, usual: float) -> tuple[np.ndarray, int]:
-    """The first shingles of a set in the common order, and how many of them a partner must share.
+def rate_steps(counts: np.ndarray, usual: float) -> np.ndarray:
+    """For each counter, how many other texts to expect in the list of its shingles, as a step of ``RATES``.
 
-    ``usual`` is what a counter holds without a frequent shingle.
+    ``usual`` is what a counter holds without a frequent shingle.  One byte per counter keeps the
+    table small in every process.
     """
+    return np.round(8 * np.log2(np.maximum(counts - usual, RARE_RATE) / RARE_RATE)).clip(0, 255).astype(np.uint8)
+
+
+def prefix(found: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, int]:
+    """The first shingles of a set in the common order, and how many of them a partner must share."""
     needed = -(-THRESHOLD * len(found) // 100)  # the least overlap with any partner
     base = len(found) - needed
-    n = counts[found & (COUNTERS - 1)]
+    n = steps[found & (COUNTERS - 1)]
     order = np.argsort(n, kind="stable")
     levels = np.arange(1, min(LONGEST_LEVEL, needed) + 1)
-    rate = np.maximum(n[order[: base + levels[-1]]] - usual, RARE_RATE)
-    candidates = np.cumsum(rate)[base:] / levels
+    candidates = np.cumsum(RATES[n[order[: base + levels[-1]]]])[base:] / levels
     level = int(levels[np.argmin(base + levels + VERIFY_COST * candidates)])
     return found[order[: base + level]], level
 
@@ -131,14 +162,10 @@ def shingle_counts(texts: DataFrame) -> tuple[np.ndarray, float]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, counts = set(), np.zeros(COUNTERS, np.uint32)
         for batch in batches:
-            sets = []
-            for text in batch.column(0):
-                words = word_hashes(text.as_py())
+            for words in hashed_column(batch.column(0)):
                 if (key := text_key(words)) not in seen:
                     seen.add(key)
-                    sets.append(shingles(words) & (COUNTERS - 1))
-            if sets:
-                counts += np.bincount(np.concatenate(sets), minlength=COUNTERS).astype(np.uint32)
+                    np.add.at(counts, shingles(words) & (COUNTERS - 1), np.uint32(1))
         if seen:
             pack = zstandard.ZstdCompressor(level=1).compress
             parts = [pack(part.tobytes()) for part in counts.reshape(-1, COUNTER_SLICE)]
@@ -160,16 +187,14 @@ def shingle_counts(texts: DataFrame) -> tuple[np.ndarray, float]:
     return counts.ravel(), float(np.median(counts))
 
 
-def prefixes(texts: DataFrame, counts: np.ndarray, usual: float) -> DataFrame:
+def prefixes(texts: DataFrame, steps: Broadcast[np.ndarray]) -> DataFrame:
     """id, key, set size, level and prefix of every text; equal texts of a task share one prefix."""
-    shared = texts.sparkSession.sparkContext.broadcast((counts, usual))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = {}
         for batch in batches:
             keys, rows = [], []
-            for text in batch.column(1):
-                words = word_hashes(text.as_py())
+            for words in hashed_column(batch.column(1)):
                 key = text_key(words)
                 keys.append(key)
                 if key in sizes:
@@ -177,7 +202,7 @@ def prefixes(texts: DataFrame, counts: np.ndarray, usual: float) -> DataFrame:
                     continue
                 found = shingles(words)
                 sizes[key] = len(found)
-                first, level = prefix(found, *shared.value) if len(found) else (None, 0)
+                first, level = prefix(found, steps.value) if len(found) else (None, 0)
                 rows.append((len(found), level, first))
             size, level, first = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -189,18 +214,33 @@ def prefixes(texts: DataFrame, counts: np.ndarray, usual: float) -> DataFrame:
     return texts.select("id", "text").mapInArrow(run, f"id {kind}, key long, size long, level long, prefix array<long>")
 
 
-def packed_texts(texts: DataFrame) -> DataFrame:
-    """key and compressed text of every text, keyed as in ``prefixes``."""
+def key_marks(keys: DataFrame) -> np.ndarray:
+    """A table of ``KEY_BITS`` bits, in which the bit of every key is set."""
+    place = F.pmod("key", F.lit(KEY_BITS)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marks = np.zeros((KEY_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for row in parts.collect():  # of fixed size, however many keys there are
+        marks[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return marks.ravel()
+
+
+def packed_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """key and compressed text of every text whose key is ``wanted``, keyed as in ``prefixes``.
+
+    Most other texts are left out where they are read, so they are never moved.
+    """
+    marks = texts.sparkSession.sparkContext.broadcast(key_marks(wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            texts = [t.as_py() or "" for t in batch.column(0)]
-            yield pa.RecordBatch.from_pydict(
-                {"key": pa.array([text_key(word_hashes(t)) for t in texts], pa.int64()), "body": pa.array([pack(t.encode("utf-8")) for t in texts], pa.binary())}
-            )
+            keys = np.array([text_key(words) for words in hashed_column(batch.column(0))], np.int64)
+            bit = keys & (KEY_BITS - 1)
+            rows = np.flatnonzero(marks.value[bit >> 3] >> (bit & 7) & 1)
+            bodies = [pack((batch.column(0)[int(i)].as_py() or "").encode("utf-8")) for i in rows]
+            yield pa.RecordBatch.from_pydict({"key": pa.array(keys[rows], pa.int64()), "body": pa.array(bodies, pa.binary())})
 
-    return texts.select("text").mapInArrow(run, "key long, body binary")
+    return texts.select("text").mapInArrow(run, "key long, body binary").join(wanted, "key", "left_semi").dropDuplicates(["key"])
 
 
 def cluster_links(keys: list[int], sides: list[int], sets: list[np.ndarray], firsts: list[np.ndarray], levels: list[int]) -> list[tuple[int, int]]:
@@ -235,7 +275,7 @@ def cluster_links(keys: list[int], sides: list[int], sets: list[np.ndarray], fir
     return links
 
 
-def compare_clusters(members: DataFrame, bodies: DataFrame, counts: np.ndarray, usual: float) -> DataFrame:
+def compare_clusters(members: DataFrame, bodies: DataFrame, steps: Broadcast[np.ndarray]) -> DataFrame:
     """Links (a, b) between the texts of every cluster; ``members`` has cluster and key."""
     chunks = members.groupBy("cluster").agg(F.count("*").alias("n"), F.ceil(F.count("*") / CHUNK).alias("chunks")).filter("n > 1").drop("n")
     own = F.pmod(F.xxhash64("key"), F.col("chunks"))
@@ -244,7 +284,6 @@ def compare_clusters(members: DataFrame, bodies: DataFrame, counts: np.ndarray,
         .select("cluster", "key", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("other"))
         .select("cluster", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "key", (F.col("own") > F.col("other")).cast("int").alias("side"))
     )
-    shared = members.sparkSession.sparkContext.broadcast((counts, usual))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -253,7 +292,7 @@ def compare_clusters(members: DataFrame, bodies: DataFrame, counts: np.ndarray,
             keys, sides, sets, firsts, levels = [], [], [], [], []
             for *_, key, side, body in group:
                 found = shingles(word_hashes(unpack(body).decode("utf-8")))
-                first, level = prefix(found, *shared.value)
+                first, level = prefix(found, steps.value)
                 keys.append(key), sides.append(side), sets.append(found), firsts.append(first), levels.append(level)
             if links := cluster_links(keys, sides, sets, firsts, levels):
                 a, b = zip(*links)
@@ -305,16 +344,18 @@ def cluster_members(known: DataFrame) -> DataFrame:
     """cluster and key of the texts that may have a partner.
 
     A text that shares fewer prefix shingles with all others together than the least
-    demanding of them asks for has none.
+    demanding of them asks for has none.  What it shares with a partner lies in some of its
+    clusters, so one of these, in which both meet, holds at least an even share of the shingles
+    asked for; clusters that hold less are left out.
     """
     same = W.partitionBy("shingle")
     listed = known.select("key", "level", F.explode("prefix").alias("shingle")).withColumns(
         {"cluster": F.min("key").over(same), "high": F.max("key").over(same), "least": F.min("level").over(same)}
     )
-    texts = listed.filter("cluster < high").select("key", "shingle", "cluster", "least").groupBy("key").agg(
-        F.collect_set("cluster").alias("clusters"), F.count_distinct("shingle").alias("n"), F.min("least").alias("needed")
-    )
-    return texts.filter("n >= needed").select(F.explode("clusters").alias("cluster"), "key")
+    shared = listed.filter("cluster < high").groupBy("key", "cluster").agg(F.count_distinct("shingle").alias("n"), F.min("least").alias("least"))
+    texts = shared.groupBy("key").agg(F.collect_list(F.struct("cluster", "n")).alias("clusters"), F.sum("n").alias("n"), F.min("least").alias("needed"))
+    enough = F.filter("clusters", lambda c: c["n"] * F.size("clusters") >= F.col("needed"))
+    return texts.filter("n >= needed").select(F.explode(enough["cluster"]).alias("cluster"), "key")
 
 
 def _written(frame: DataFrame, path: str) -> DataFrame:
@@ -326,12 +367,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """id, n_shingles and component_id, the smallest id that links reach, of every document."""
     run = new_run_dir(docs.sparkSession, "near-copies")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    counts, usual = shingle_counts(texts)
-    known = _written(prefixes(texts, counts, usual), f"{run}/prefixes")
+    steps = docs.sparkSession.sparkContext.broadcast(rate_steps(*shingle_counts(texts)))
+    known = _written(prefixes(texts, steps), f"{run}/prefixes")
     members = _written(cluster_members(known), f"{run}/members")
     wanted = members.select("key").distinct()
-    bodies = _written(packed_texts(texts).join(wanted, "key", "left_semi").dropDuplicates(["key"]), f"{run}/texts")
-    groups = components(_written(compare_clusters(members, bodies, counts, usual), f"{run}/links"))
+    bodies = _written(packed_texts(texts, wanted), f"{run}/texts")
+    groups = components(_written(compare_clusters(members, bodies, steps), f"{run}/links"))
     labelled = known.select("id", "key", "size").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     smallest = labelled.filter("size > 0").groupBy("component").agg(F.min("id").alias("smallest"))
     return labelled.join(smallest, "component", "left").select(
