@@ -136,9 +136,13 @@ def rate_steps(counts: np.ndarray, usual: float) -> np.ndarray:
     """For each counter, how many other texts to expect in the list of its shingles, as a step of ``RATES``.
 
     ``usual`` is what a counter holds without a frequent shingle.  One byte per counter keeps the
-    table small in every process.
+    table small in every process; it is filled in slices, so that no other table of its length is made.
     """
-    return np.round(8 * np.log2(np.maximum(counts - usual, RARE_RATE) / RARE_RATE)).clip(0, 255).astype(np.uint8)
+    steps = np.empty(len(counts), np.uint8)
+    for start in range(0, len(counts), COUNTER_SLICE):
+        more = np.maximum(counts[start : start + COUNTER_SLICE] - usual, RARE_RATE)
+        steps[start : start + COUNTER_SLICE] = np.round(8 * np.log2(more / RARE_RATE)).clip(0, 255)
+    return steps
 
 
 def prefix(found: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, int]:
@@ -156,7 +160,7 @@ def prefix(found: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, int]:
 def shingle_counts(texts: DataFrame) -> tuple[np.ndarray, float]:
     """In how many texts the shingles of each counter occur, and what a counter usually holds.
 
-    Equal texts of a task count once.  Every task sends its counters packed, in slices.
+    Equal texts of a task count once.  Counters are sent packed, in slices, and unpacked one by one.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,18 +176,19 @@ def shingle_counts(texts: DataFrame) -> tuple[np.ndarray, float]:
             yield pa.RecordBatch.from_pydict({"slice": pa.array(range(len(parts)), pa.int32()), "counts": pa.array(parts, pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack, sums = zstandard.ZstdDecompressor().decompress, {}
+        pack, unpack, sums = zstandard.ZstdCompressor(level=1).compress, zstandard.ZstdDecompressor().decompress, {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
                 sums[part] = sums.get(part, 0) + np.frombuffer(unpack(counts.as_py()), np.uint32)
         if sums:
-            yield pa.RecordBatch.from_pydict({"slice": pa.array(sums, pa.int32()), "counts": pa.array([c.tobytes() for c in sums.values()], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"slice": pa.array(sums, pa.int32()), "counts": pa.array([pack(c.tobytes()) for c in sums.values()], pa.binary())})
 
     kind = "slice int, counts binary"
     rows = texts.select("text").mapInArrow(count, kind).repartition("slice").mapInArrow(add, kind).collect()
     counts = np.zeros((COUNTERS // COUNTER_SLICE, COUNTER_SLICE), np.float32)
-    for row in rows:
-        counts[row["slice"]] = np.frombuffer(row["counts"], np.uint32)
+    while rows:
+        part, packed = rows.pop()
+        counts[part] = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint32)
     return counts.ravel(), float(np.median(counts))
 
 
