@@ -20,6 +20,7 @@ after the stream has drained, as a backfill does.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,24 +123,25 @@ def latest_attempts(spark: SparkSession, state_root: str) -> DataFrame:
 
 def streamed_staging(spark: SparkSession, state_root: str, history: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Staging as the stream left it: the history with every streamed quarter replaced by
-    its latest committed attempt (quarters that failed their layout keep their history)."""
-    latest = latest_attempts(spark, state_root)
-    # One path per committed attempt: bounded by the number of landed archives.
-    attempts = sorted({r["attempt"] for r in latest.select("attempt").distinct().collect()})
-    pick = latest.select("quarter", "attempt")
+    its latest committed attempt (quarters that failed their layout keep their history).
+
+    It is written as a new snapshot and read back, as a backfill does.  Otherwise every later
+    step would plan and read all attempts again.
+    """
+    quarters: dict[str, list[str]] = {}
+    for row in latest_attempts(spark, state_root).collect():  # one row per landed quarter
+        quarters.setdefault(row["attempt"], []).append(row["quarter"])
+    snapshot = f"{state_root}/snapshots/{uuid.uuid4().hex}"
 
     def read(name: str) -> DataFrame:
         schema = StructType([StructField(c, StringType()) for c in _columns(name)])
-        parts = [spark.read.schema(schema).parquet(f"{a}/{name}").withColumn("attempt", F.lit(a)) for a in attempts]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p, allowMissingColumns=True)
-        return out.join(F.broadcast(pick), ["quarter", "attempt"], "left_semi").drop("attempt")
+        parts = [spark.read.schema(schema).parquet(f"{a}/{name}").where(F.col("quarter").isin(q)) for a, q in sorted(quarters.items())]
+        return reduce(DataFrame.unionByName, parts)
 
-    loaded = read("loaded_quarters")
+    loaded = write_new(read("loaded_quarters"), f"{snapshot}/loaded_quarters")
     out = {}
     for t, existing in history.items():
         name = "stg_deleted_cases" if t == "deleted" else f"stg_{t}"
         fresh = read(name)
-        out[t] = fresh if existing is None else replace_quarters(existing, fresh, loaded)
+        out[t] = write_new(fresh if existing is None else replace_quarters(existing, fresh, loaded), f"{snapshot}/{name}")
     return out

@@ -95,6 +95,18 @@ def test_streamed_report_with_too_long_a_version_does_not_end_the_merge(spark, t
     assert {r.caseid for r in CaseMerge(staged["demo"], staged["deleted"]).current.collect()} == {"10", "20"}
 
 
+def test_streamed_staging_is_read_from_one_snapshot(spark, tmp_path):
+    from pvsignals.streaming.ingest import ingest_new, streamed_staging
+
+    lines, members = _archive(spark, "2026q2", HEADERS)
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    lines.coalesce(1).write.parquet(landing)
+    ingest_new(spark, landing, members, state, str(tmp_path / "checkpoint"))
+    demo = streamed_staging(spark, state, {"demo": None})["demo"]
+    assert {r.caseid for r in demo.collect()} == {"10", "20"}
+    assert all("/snapshots/" in file for file in demo.inputFiles())
+
+
 def test_failed_layout_loads_nothing(spark, tmp_path):
     swapped = dict(HEADERS, THER="PRIMARYID$CASEID$DSG_DRUG_SEQ$END_DT$START_DT$DUR$DUR_COD\r")
     lines, members = _archive(spark, "2026q2", swapped)
