@@ -31,9 +31,9 @@ DISCLAIMER = (
 )
 
 
-def case_drug_rows(current: DataFrame, drugs: DataFrame, drug_map: DataFrame) -> DataFrame:
-    """Drug rows of current cases with the case id from the pointer and the mapped ``rxcui``."""
-    rows = current_rows(current, drugs, ["prod_ai", "drugname"])
+def case_drug_rows(current: DataFrame, drugs: DataFrame, drug_map: DataFrame, *extra: str) -> DataFrame:
+    """Drug rows of current cases with the case id from the pointer, the mapped ``rxcui`` and ``extra`` columns."""
+    rows = current_rows(current, drugs, ["prod_ai", "drugname", *extra])
     return drug_row_ids(rows, drugs, drug_map)
 
 
@@ -42,6 +42,17 @@ def case_drugs(rows_with_ids: DataFrame) -> DataFrame:
     return rows_with_ids.where(F.col("rxcui").isNotNull()).select("caseid", "rxcui").distinct()
 
 
+def case_drug_counts(rows_with_ids: DataFrame) -> DataFrame:
+    """Drug rows of every ``(caseid, rxcui)``; those that map to nothing are counted under a NULL id."""
+    return rows_with_ids.groupBy("caseid", "rxcui").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def case_drug_roles(rows_with_ids: DataFrame) -> DataFrame:
+    """Distinct ``(caseid, rxcui)`` and whether a row names the drug as the primary suspect."""
+    suspect = F.coalesce(F.bool_or(F.col("role_cod") == "PS"), F.lit(False)).alias("primary_suspect")
+    return rows_with_ids.where(F.col("rxcui").isNotNull()).groupBy("caseid", "rxcui").agg(suspect)
+
+
 def case_reactions(current: DataFrame, reactions: DataFrame) -> DataFrame:
     """Distinct ``(caseid, pt)`` with terms kept exactly as stored."""
     rows = current_rows(current, reactions.where(F.col("pt").isNotNull()), ["pt"])
@@ -120,21 +131,15 @@ def top_signals(stats: DataFrame, n: int = TOP_OVERALL) -> DataFrame:
 CASE_DETAILS = ("event_dt", "age", "age_cod", "sex", "occr_country")
 
 
-def case_series(
-    top: DataFrame, creactions: DataFrame, current: DataFrame, drugs: DataFrame, drug_map: DataFrame, demo: DataFrame
-) -> DataFrame:
+def case_series(top: DataFrame, roles: DataFrame, creactions: DataFrame, current: DataFrame, demo: DataFrame) -> DataFrame:
     """Every current case behind the top signals, with what a reviewer looks at first.
 
     One row per signal of ``top`` and case that has its drug and its reaction.
-    ``primary_suspect`` tells whether the case names the drug as such, ``other_drugs`` counts
+    ``roles`` are the ``case_drug_roles``: ``primary_suspect`` tells whether the case names the drug as such.  ``other_drugs`` counts
     the case's further drug ids.  Patient details come from the case's winning sighting; where
     repeated sightings differ, each takes its smallest value.  Cases meet their reactions
     before the signals are joined, so a frequent drug is never multiplied by its signals.
     """
-    rows = drug_row_ids(current_rows(current, drugs, ["prod_ai", "drugname", "role_cod"]), drugs, drug_map)
-    roles = rows.where(F.col("rxcui").isNotNull()).groupBy("caseid", "rxcui").agg(
-        F.coalesce(F.bool_or(F.col("role_cod") == "PS"), F.lit(False)).alias("primary_suspect")
-    )
     per_case = roles.groupBy("caseid").agg((F.count(F.lit(1)) - 1).alias("other_drugs"))
     version = sightings(demo.withColumn("row", F.struct(*CASE_DETAILS)), "row")
     won = version.join(current, ["caseid", "version_int", "quarter", "primaryid"])

@@ -117,10 +117,14 @@ def signal_case_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = signal_run(spark, tables_dir)
     root = new_run_dir(spark, "case-series")
     run.drug_map = write_new(run.drug_map, f"{root}/drug_map")
-    run = run.materialized(root)
+    run.current = write_new(run.current, f"{root}/current_cases")
+    # Drug rows are joined to their cases and names once, for the signals and the roles together.
+    rows = S.case_drug_rows(run.current, read_table(spark, tables_dir, "drug_history"), run.drug_map, "role_cod")
+    roles = write_new(S.case_drug_roles(rows), f"{root}/case_drugs")
+    run.__dict__["case_drugs"] = roles.select("caseid", "rxcui")
+    run.__dict__["case_reactions"] = write_new(run.case_reactions, f"{root}/case_reactions")
     top = write_new(S.top_signals_per_drug(run.stats), f"{root}/top_signals")
-    drugs = read_table(spark, tables_dir, "drug_history")
-    return S.case_series(top, run.case_reactions, run.current, drugs, run.drug_map, read_table(spark, tables_dir, "demo_history"))
+    return S.case_series(top, roles, run.case_reactions, run.current, read_table(spark, tables_dir, "demo_history"))
 
 
 def signal_onsets(spark: SparkSession, tables_dir: str) -> DataFrame:
