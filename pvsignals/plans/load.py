@@ -156,6 +156,7 @@ def signal_job(spark: SparkSession, demo: DataFrame, deleted: DataFrame, drugs:
     """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     merge = CaseMerge(demo.select("quarter", "primaryid", "caseid", "caseversion"), deleted)
+    merge.judged = write_new(merge.judged, f"{root}/judged_cases")
     case_versions = write_new(merge.case_versions, f"{root}/case_versions")
     current = write_new(merge.current, f"{root}/current_cases")
     merge_stats = write_new(merge.stats(), f"{root}/merge_stats")

@@ -54,16 +54,18 @@ class SignalRun:
 
     def materialized(self, root: str, write_current: bool = True) -> "SignalRun":
         """The same run with its shared intermediates (current cases, case drugs, case
-        reactions, pair counts, unmapped-row count) written once under ``root`` and read
-        back, so that the signal table, the summary and the profiles do not each recompute
-        the pair join."""
+        reactions, pair counts) written once under ``root`` and read back, so that the signal
+        table, the summary and the profiles do not each recompute the pair join.  Drug rows are
+        mapped once: the case drugs are stored with their row counts, unmapped rows among them."""
         current = write_new(self.current, f"{root}/current_cases") if write_current else self.current
         run = SignalRun(current, self.drugs, self.reactions, self.drug_map,
                         self.min_count)
-        run.__dict__["case_drugs"] = write_new(self.case_drugs, f"{root}/case_drugs")
+        counts = write_new(S.case_drug_counts(self.drug_rows), f"{root}/case_drugs")
+        run.__dict__["case_drugs"] = counts.where(F.col("rxcui").isNotNull()).select("caseid", "rxcui")
+        unmapped = F.coalesce(F.sum("rows"), F.lit(0)).alias("unmapped")
+        run.__dict__["unmapped_rows"] = counts.where(F.col("rxcui").isNull()).agg(unmapped)
         run.__dict__["case_reactions"] = write_new(self.case_reactions, f"{root}/case_reactions")
         run.__dict__["pairs"] = write_new(run.pairs, f"{root}/pair_counts")
-        run.__dict__["unmapped_rows"] = write_new(self.unmapped_rows, f"{root}/unmapped_rows")
         return run
 
     @cached_property
