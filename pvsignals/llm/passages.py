@@ -5,7 +5,7 @@ smaller id is removed.  A string of that length is called a window here.
 
 Windows with equal content must meet in one task.  Each takes the least hash of the 20-byte
 strings inside it as its key, so neighbouring windows mostly share a key and travel together as
-one short region of text.  Tasks take ranges of keys.  There the regions whose key occurs again
+one short region of text.  Tasks take ranges of keys.  There the windows whose hash occurs again
 are joined to one text, whose Burrows-Wheeler transform tells which windows are equal: intervals
 of suffixes with a common prefix are extended backwards, breadth first, so that the borders
 between different prefixes appear by increasing length.  At ``LENGTH`` the search stops, and
@@ -59,11 +59,21 @@ def _words(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def _keys(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The key of the window at each start, and the hash of the GRAM bytes there."""
+def _grams(data: np.ndarray) -> np.ndarray:
+    """The hash of the GRAM bytes at each start."""
     w = _words(data)
     n = len(data) - GRAM + 1
-    grams = _stir(w[:n] * MIX[0] + _stir(w[8 : n + 8]) * MIX[1] + w[GRAM - 8 : n + GRAM - 8] * MIX[2])
+    return _stir(w[:n] * MIX[0] + _stir(w[8 : n + 8]) * MIX[1] + w[GRAM - 8 : n + GRAM - 8] * MIX[2])
+
+
+def _whole(grams: np.ndarray, starts: np.ndarray | slice) -> np.ndarray:
+    """The hashes of whole windows, from those of the GRAM bytes at each start."""
+    return grams[starts] * MIX[0] + _stir(grams[GRAM:][starts]) * MIX[1] + grams[LENGTH - GRAM :][starts] * MIX[2]
+
+
+def _keys(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of the window at each start, and the hash of the GRAM bytes there."""
+    grams = _grams(data)
     least, width = grams, 1
     inside = LENGTH - GRAM + 1
     while width * 2 <= inside:
@@ -86,8 +96,7 @@ def _regions(data: np.ndarray, ends: np.ndarray, common: np.ndarray) -> Iterator
         keys, grams = _keys(piece)
         if len(common):
             hot = np.flatnonzero(common[np.minimum(np.searchsorted(common, keys), len(common) - 1)] == keys)
-            whole = grams[hot] * MIX[0] + _stir(grams[hot + GRAM]) * MIX[1] + grams[hot + LENGTH - GRAM] * MIX[2]
-            keys[hot] = _stir(whole)
+            keys[hot] = _stir(_whole(grams, hot))
         new = np.ones(len(keys), bool)
         new[1:] = keys[1:] != keys[:-1]
         borders = last[(last > at) & (last < at + len(keys))] - at
@@ -255,13 +264,46 @@ def _borders(before: np.ndarray, length: int) -> np.ndarray:
     return found[:n]
 
 
-def _first_ids(data: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each start of a window, the least id of an equal window; other starts have NO_ID."""
+def _tails(size: np.ndarray) -> np.ndarray:
+    """The places in joined regions that are too near the end of their region for a window."""
+    return _spread(np.cumsum(size) - LENGTH + 1, np.full(len(size), LENGTH - 1))
+
+
+def _maybe_repeated(data: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The starts of windows whose hash occurs again in joined regions.  Equal windows have equal hashes, so none is missed."""
+    inside = np.ones(len(data), bool)
+    inside[_tails(size)] = False
+    starts = np.flatnonzero(inside)
+    hashes = _whole(_grams(data), slice(len(data) - LENGTH + 1))[starts]
+    order = np.argsort(hashes)
+    ranked = hashes[order]
+    same = ranked[1:] == ranked[:-1]
+    again = np.zeros(len(data), bool)
+    again[starts[order[1:][same]]] = True
+    again[starts[order[:-1][same]]] = True
+    return np.flatnonzero(again)
+
+
+def _first_ids(data: np.ndarray, ids: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """For each byte of joined regions, the least id of a window equal to the one that starts there.
+
+    A window that occurs once keeps its own id.
+    """
+    out = ids.copy()
+    maybe = _maybe_repeated(data, size)
+    if not len(maybe):
+        return out
+    opens = np.flatnonzero(np.diff(maybe, prepend=-2) > 1)
+    windows = np.diff(opens, append=len(maybe))
+    size = windows + LENGTH - 1
+    at = _spread(maybe[opens], size)
+    data, ids = data[at], ids[at]
+    ids[_tails(size)] = NO_ID
     suffixes = _suffixes(data)
     groups = np.flatnonzero(np.concatenate([[True], _borders(data[suffixes - 1], LENGTH)[1:]]))
-    least = np.minimum.reduceat(ids[suffixes], groups)
-    out = np.empty(len(data), np.int64)
-    out[suffixes] = np.repeat(least, np.diff(groups, append=len(data)))
+    least = np.empty(len(data), np.int64)
+    least[suffixes] = np.repeat(np.minimum.reduceat(ids[suffixes], groups), np.diff(groups, append=len(data)))
+    out[maybe] = least[_spread(np.cumsum(size) - size, windows)]
     return out
 
 
@@ -309,9 +351,7 @@ def _repeats(data: np.ndarray, key: np.ndarray, id: np.ndarray, mark: np.ndarray
         b = ends[max(np.searchsorted(ends, room, "right") - 1, np.searchsorted(ends, a, "right"))]
         some = distinct[a:b]
         at = _spread(begin[some], size[some])
-        owners = np.repeat(id[some], size[some])
-        owners[_spread(np.cumsum(size[some]) - LENGTH + 1, np.full(len(some), LENGTH - 1))] = NO_ID  # too near the end for a window
-        least[at] = _first_ids(data[at], owners)
+        least[at] = _first_ids(data[at], np.repeat(id[some], size[some]), size[some])
         a = b
     windows = size - LENGTH + 1
     gone = least[_spread(begin[first], windows)] < np.repeat(id, windows)

@@ -84,6 +84,20 @@ def test_long_groups_are_compared_in_blocks_and_slices(monkeypatch):
     assert found == sorted(x[:3] for x in expected(rows) if x[0] is not None)
 
 
+def test_only_windows_that_occur_again_are_sorted(monkeypatch):
+    sorted_bytes, suffixes = [], passages._suffixes
+    monkeypatch.setattr(passages, "_suffixes", lambda data: sorted_bytes.append(len(data)) or suffixes(data))
+    rng = random.Random(5)
+    noise = ["".join(rng.choice("uvwxyz") for _ in range(60)) for _ in range(101)]
+    texts = [a + "all of the texts share these forty bytes" + b for a, b in zip(noise[:50], noise[50:])]
+    texts.append(noise[100] + texts[0][:70])
+    size, zeros = np.array([len(t) for t in texts]), np.zeros(51, np.int64)
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    got = passages._repeats(data, zeros, np.arange(51), zeros, zeros, size)
+    assert [x.tolist() for x in got] == [[50], [0], [60], [130]]
+    assert sorted_bytes == [140]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame(made_up_rows(5, 4), SCHEMA)
     assert passages.remove_repeats(docs.filter(F.lit(False))).count() == 0
